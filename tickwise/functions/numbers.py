@@ -76,6 +76,13 @@ def java_double_text(value: Column | str) -> Column:
     (``1.0E23`` comes out as ``9.999999999999999E22``), so the text is built in
     Arrow batches on the executors.
     """
+    from pyspark.sql import SparkSession
+
+    from tickwise.session import ship_package
+
+    active = SparkSession.getActiveSession()
+    if active is not None:
+        ship_package(active)
     v = _col(value)
     batch = F.pandas_udf(_jvm_text_batch, "string")
     return F.when(v.isNotNull(), batch(v))

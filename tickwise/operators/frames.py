@@ -211,7 +211,7 @@ def frame_census(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> D
 
 def feed_daily_summary(gated: DataFrame) -> DataFrame:
     """Per feed and UTC arrival day: captures, frames, emitted candles and late updates."""
-    day = F.to_date(F.timestamp_millis("arrival_ms"))
+    day = F.date_from_unix_date(F.floor(F.col("arrival_ms") / F.lit(86_400_000)).cast("int"))
     return (
         gated.withColumn("day", day)
         .groupBy("feed", "day")
