@@ -398,3 +398,131 @@ def archive_upsert(spark: SparkSession, folder: str) -> DataFrame:
 def candle_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Missing candle intervals per candle-topic series."""
     return cd.candle_gaps(cd.parse_candles(_candle_records(spark, folder)))
+
+
+# ---------------------------------------------------------------- streams
+#
+# Each stream job replays its whole input table into a folder as time
+# slices, runs the stream over them with a checkpoint, and returns the sink.
+# The restart jobs stop the stream after the first half of the slices and
+# resume it from the same checkpoint once the rest has arrived.
+
+def _frames_replay(spark, folder, name, slices=4):
+    from tickwise.sources.replay import TableReplay
+
+    return TableReplay(_frames(spark, folder), work_folder(spark, name), "arrival_ms", ["capture_id"], slices)
+
+
+def _topic_replay(spark, folder, table, name, slices=4):
+    from tickwise.functions import epoch_millis
+    from tickwise.sources.replay import TableReplay
+
+    raw = _read_topic(spark, table_path(folder, table))
+    raw = raw.withColumn("_clock", epoch_millis(raw, "timestamp"))
+    return TableReplay(raw, work_folder(spark, name), "_clock", ["topic", "partition"], slices)
+
+
+def _run_file_stream(spark, build, replay, reader, legs=1):
+    """Run ``build(stream)`` into a file sink; with ``legs`` > 1 the stream is
+    stopped and restarted from its checkpoint as slices arrive."""
+    from tickwise.streaming.jobs import start_file_sink
+
+    sink = work_folder(spark, "sink")
+    checkpoint = work_folder(spark, "stream-checkpoint")
+    per_leg = -(-replay.slices // legs)
+    for _ in range(legs):
+        for _ in range(per_leg):
+            replay.write_next()
+        start_file_sink(build(reader(replay.pattern)), sink, checkpoint).awaitTermination()
+    return spark.read.parquet(sink)
+
+
+def _frames_reader(spark):
+    from tickwise.sources.frames import read_frames_stream
+
+    return lambda pattern: read_frames_stream(spark, pattern, max_files_per_trigger=2)
+
+
+def _topic_reader(spark):
+    from tickwise.sources.topics import read_topic_stream
+
+    return lambda pattern: read_topic_stream(spark, pattern, max_files_per_trigger=2)
+
+
+def candle_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingest job as a stream over arriving frames, gate mark kept per capture."""
+    from tickwise.streaming.jobs import candle_ingest_stream as build
+
+    return _run_file_stream(spark, build, _frames_replay(spark, folder, "frames"), _frames_reader(spark))
+
+
+def candle_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingest stream stopped and resumed from its checkpoint."""
+    from tickwise.streaming.jobs import candle_ingest_stream as build
+
+    return _run_file_stream(spark, build, _frames_replay(spark, folder, "frames"), _frames_reader(spark), legs=2)
+
+
+def latest_revisions_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Finished candles as a stream: each emitted when its next candle begins."""
+    from tickwise.streaming.jobs import latest_revisions_stream as build
+
+    return _run_file_stream(spark, build, _frames_replay(spark, folder, "frames"), _frames_reader(spark))
+
+
+def frames_to_indicators_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw frames to moving averages as one stream, gate and windows stateful."""
+    from tickwise.streaming.jobs import frames_to_indicators_stream as build
+
+    return _run_file_stream(spark, build, _frames_replay(spark, folder, "frames"), _frames_reader(spark))
+
+
+def indicator_publish_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicator job as a stream over the candle topic."""
+    from tickwise.streaming.jobs import indicator_publish_stream as build
+
+    replay = _topic_replay(spark, folder, "candle_topic", "candle-topic")
+    return _run_file_stream(spark, build, replay, _topic_reader(spark))
+
+
+def indicator_publish_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The indicator stream stopped and resumed from its checkpoint."""
+    from tickwise.streaming.jobs import indicator_publish_stream as build
+
+    replay = _topic_replay(spark, folder, "candle_topic", "candle-topic")
+    return _run_file_stream(spark, build, replay, _topic_reader(spark), legs=2)
+
+
+def event_time_average_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sliding mean on candle time over the candle topic stream, with a watermark."""
+    from tickwise.streaming.jobs import event_time_average_stream as build
+
+    replay = _topic_replay(spark, folder, "candle_topic", "candle-topic")
+    return _run_file_stream(spark, build, replay, _topic_reader(spark))
+
+
+def candle_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the candle topic continuously after the existing archive."""
+    from tickwise.streaming.jobs import start_candle_archive_stream
+
+    replay = _topic_replay(spark, folder, "candle_topic", "candle-topic")
+    table = ArchiveTable(
+        spark, work_folder(spark, "candle-archive"), CANDLE_CELLS,
+        base=read_table(spark, folder, "candle_archive"), part="batch",
+    )
+    replay.write_all()
+    stream = _topic_reader(spark)(replay.pattern)
+    start_candle_archive_stream(stream, table, work_folder(spark, "stream-checkpoint")).awaitTermination()
+    return table.loads().select(*arch.ARCHIVE_COLUMNS)
+
+
+def indicator_archive_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive the indicator topic continuously with dense keys."""
+    from tickwise.streaming.jobs import start_indicator_archive_stream
+
+    replay = _topic_replay(spark, folder, "indicator_topic", "indicator-topic")
+    table = ArchiveTable(spark, work_folder(spark, "indicator-archive"), INDICATOR_CELLS, part="batch")
+    replay.write_all()
+    stream = _topic_reader(spark)(replay.pattern)
+    start_indicator_archive_stream(stream, table, work_folder(spark, "stream-checkpoint")).awaitTermination()
+    return table.loads().select(*arch.INDICATOR_ARCHIVE_COLUMNS)
