@@ -49,3 +49,8 @@ def medium_folder():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="tickwise-run-")
+
+
+@pytest.fixture(scope="session")
+def odd_folder():
+    return os.path.join(data_root(), "odd")

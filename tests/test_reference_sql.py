@@ -20,3 +20,16 @@ def test_job_matches_reference_sql(spark, medium_folder, name):
         f"{name}: {sum(only_spark.values())} rows only in Spark, {sum(only_duck.values())} only in DuckDB; "
         f"e.g. {list(only_spark)[:3]} vs {list(only_duck)[:3]}"
     )
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_reference_sql_on_odd_rows(spark, odd_folder, name):
+    job = getattr(catalog, name)
+    df = job(spark, odd_folder)
+    got = [tuple(r) for r in df.collect()]
+    want, _ = duck_rows(odd_folder, reference_sql(name))
+    only_spark, only_duck = diff(got, want)
+    assert not only_spark and not only_duck, (
+        f"{name}: {sum(only_spark.values())} rows only in Spark, {sum(only_duck.values())} only in DuckDB; "
+        f"e.g. {list(only_spark)[:3]} vs {list(only_duck)[:3]}"
+    )
