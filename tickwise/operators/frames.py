@@ -53,7 +53,13 @@ def _frame_bucket(frames: DataFrame, bucket_rows: int) -> DataFrame:
     return frames.withColumn(BUCKET, bucket_of("seq", bucket_rows))
 
 
-def high_water_mark(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
+def _candidate() -> "F.Column":
+    return F.when(F.col("seq") > LAST_HANDSHAKE_SEQ, as_long(token("tokens", 1)))
+
+
+def high_water_mark(
+    frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS, raw: DataFrame | None = None
+) -> DataFrame:
     """Classify distinct, normalized frames and add the gate's mark.
 
     Adds ``kind`` (handshake, seed, update or unparsed), ``mts`` (token 1 as a
@@ -61,14 +67,22 @@ def high_water_mark(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -
     seed and updates earlier in the capture.  Every frame after the handshake
     whose token 1 is a long is the seed or an update, so the first of them --
     the one with no mark yet -- is the seed.
+
+    ``raw``, the frames before copies were dropped, lets the per-bucket
+    maxima come from a map-side-combined aggregate of the input.
     """
     if "tokens" not in frames.columns:
         frames = normalize_frames(frames)
     frames = _frame_bucket(frames, bucket_rows)
-    candidate = F.when(F.col("seq") > LAST_HANDSHAKE_SEQ, as_long(token("tokens", 1)))
+    summary = None
+    if raw is not None:
+        summary = _frame_bucket(normalize_frames(raw.select("capture_id", "seq", "frame")), bucket_rows).select(
+            "capture_id", BUCKET, _candidate().alias("_candidate")
+        )
     marked = prefix_max_before(
-        frames.withColumn("_candidate", candidate),
+        frames.withColumn("_candidate", _candidate()),
         group=["capture_id"], order="seq", value="_candidate", out="hwm", bucket=BUCKET,
+        summary_source=summary,
     )
     kind = (
         F.when(F.col("seq") <= LAST_HANDSHAKE_SEQ, F.lit(HANDSHAKE))
@@ -97,7 +111,8 @@ def gate_status(marked: DataFrame) -> DataFrame:
 
 def gate_frames(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """Distinct frames, normalized, classified, marked and given a gate status."""
-    return gate_status(high_water_mark(normalize_frames(distinct_frames(frames, bucket_rows)), bucket_rows))
+    distinct = normalize_frames(distinct_frames(frames, bucket_rows))
+    return gate_status(high_water_mark(distinct, bucket_rows, raw=frames))
 
 
 def first_revisions(gated: DataFrame) -> DataFrame:
@@ -172,9 +187,10 @@ def frame_seq_gaps(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) ->
     Each frame's predecessor comes from a bucketed ordered scan, so a long
     capture is split over many tasks.
     """
-    seqs = frames.select("capture_id", "seq").where(F.col("seq") >= 1)
-    seqs = seqs.withColumn(BUCKET, bucket_of("seq", bucket_rows)).dropDuplicates(["capture_id", BUCKET, "seq"])
-    with_prev = prefix_max_before(seqs, ["capture_id"], "seq", "seq", "_prev", BUCKET)
+    numbered = frames.select("capture_id", "seq").where(F.col("seq") >= 1)
+    numbered = numbered.withColumn(BUCKET, bucket_of("seq", bucket_rows))
+    seqs = numbered.dropDuplicates(["capture_id", BUCKET, "seq"])
+    with_prev = prefix_max_before(seqs, ["capture_id"], "seq", "seq", "_prev", BUCKET, summary_source=numbered)
     prev = F.coalesce(F.col("_prev"), F.lit(0))
     return with_prev.where(F.col("seq") - prev > 1).select(
         "capture_id", (prev + 1).alias("gap_from"), (F.col("seq") - 1).alias("gap_to")

@@ -32,6 +32,7 @@ def prefix_max_before(
     value: str,
     out: str,
     bucket: str,
+    summary_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows of the same group with a
     smaller ``order``; null when there is none.
@@ -43,7 +44,8 @@ def prefix_max_before(
     """
     group = list(group)
     inside = Window.partitionBy(*group, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    summary = df.groupBy(*group, bucket).agg(F.max(value).alias("_bucket_max"))
+    source = df if summary_source is None else summary_source
+    summary = source.groupBy(*group, bucket).agg(F.max(value).alias("_bucket_max"))
     spec = Window.partitionBy(*group) if group else Window
     earlier = spec.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*group, bucket, F.max("_bucket_max").over(earlier).alias("_carry"))

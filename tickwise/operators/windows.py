@@ -90,6 +90,7 @@ def moving_averages(
     order: str = "offset",
     slide: int | Column | str = MINUTE_MS,
     keep: Sequence[str] = (),
+    dedupe_on: Sequence[str] = (),
 ) -> DataFrame:
     """Count-fired sliding-window means of ``price`` for every preset, in one pass.
 
@@ -98,6 +99,11 @@ def moving_averages(
     may be a column (per-series candle interval).  Output: the series
     columns, ``keep`` columns, ``indicator``, ``mts`` and ``value`` -- a
     multiset, duplicates kept.
+
+    ``dedupe_on`` names record-identity columns (besides the series) of
+    inputs that still hold delivered copies, identical in every column.  The
+    copies are then dropped inside the window's own hash partitioning, after
+    the fan-out, so no separate shuffle is spent on them.
     """
     series = list(series)
     specs = F.array(*[
@@ -112,6 +118,10 @@ def moving_averages(
         .withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_periods") - 1)))
         .withColumn("_win", first - F.col("_k"))
     )
+    if dedupe_on:
+        fanned = fanned.repartition(*series, "indicator", "_win").dropDuplicates(
+            [*series, "indicator", "_win", *dedupe_on]
+        )
     w = Window.partitionBy(*series, "indicator", "_win").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         fanned.withColumn("_n", F.count(F.lit(1)).over(w))

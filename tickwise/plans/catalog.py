@@ -50,6 +50,11 @@ def _candle_records(spark, folder):
     return tp.read_records(_read_topic(spark, table_path(folder, "candle_topic")))
 
 
+def _candle_deliveries(spark, folder):
+    """Decoded candle-topic rows, redelivered copies still in."""
+    return tp.decode_records(_read_topic(spark, table_path(folder, "candle_topic")))
+
+
 def _indicator_records(spark, folder):
     return tp.read_records(_read_topic(spark, table_path(folder, "indicator_topic")))
 
@@ -257,22 +262,22 @@ def count_trigger(spark: SparkSession, folder: str) -> DataFrame:
 
 def moving_average_ma7(spark: SparkSession, folder: str) -> DataFrame:
     """The MA7 preset (two records, two-minute windows) per series."""
-    return ip.indicator_suite(_candle_records(spark, folder), [wn.MA7])
+    return ip.indicator_suite(_candle_deliveries(spark, folder), [wn.MA7], deduplicated=False)
 
 
 def moving_average_ma3(spark: SparkSession, folder: str) -> DataFrame:
     """The MA3 preset (three records, three-minute windows) per series."""
-    return ip.indicator_suite(_candle_records(spark, folder), [wn.MA3])
+    return ip.indicator_suite(_candle_deliveries(spark, folder), [wn.MA3], deduplicated=False)
 
 
 def moving_average_ma5(spark: SparkSession, folder: str) -> DataFrame:
     """The MA5 preset (five records, five-minute windows) per series."""
-    return ip.indicator_suite(_candle_records(spark, folder), [wn.MA5])
+    return ip.indicator_suite(_candle_deliveries(spark, folder), [wn.MA5], deduplicated=False)
 
 
 def indicator_suite(spark: SparkSession, folder: str) -> DataFrame:
     """All three presets of every series in one pass."""
-    return ip.indicator_suite(_candle_records(spark, folder))
+    return ip.indicator_suite(_candle_deliveries(spark, folder), deduplicated=False)
 
 
 def moving_average_by_timeframe(spark: SparkSession, folder: str) -> DataFrame:
@@ -288,20 +293,20 @@ def event_time_average(spark: SparkSession, folder: str) -> DataFrame:
 
 def format_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Indicator rows of the candle topic rendered as lines."""
-    return ind.format_indicators(ip.indicator_suite(_candle_records(spark, folder))).select(
+    return ind.format_indicators(ip.indicator_suite(_candle_deliveries(spark, folder), deduplicated=False)).select(
         "topic", "indicator", "mts", "value", "line"
     )
 
 
 def indicator_publish(spark: SparkSession, folder: str) -> DataFrame:
     """The whole indicator job: candle topic to indicator lines."""
-    return ip.indicator_publish(_candle_records(spark, folder))
+    return ip.indicator_publish(_candle_deliveries(spark, folder), deduplicated=False)
 
 
 def publish_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Write indicator lines to an indicator-topic folder and read back what landed."""
     target = work_folder(spark, "indicator-topic")
-    published = ip.indicator_publish(_candle_records(spark, folder))
+    published = ip.indicator_publish(_candle_deliveries(spark, folder), deduplicated=False)
     write_topic(ip.indicator_topic_records(published), target)
     return spark.read.parquet(target).select("key", "value", "topic")
 

@@ -16,9 +16,14 @@ def candle_prices(records: DataFrame) -> DataFrame:
     return ohlc_average(parse_candles(records))
 
 
-def indicator_suite(records: DataFrame, presets=PRESETS) -> DataFrame:
-    """All moving-average presets of every (topic, partition) series, one pass."""
-    return moving_averages(candle_prices(records), presets).select(
+def indicator_suite(records: DataFrame, presets=PRESETS, deduplicated: bool = True) -> DataFrame:
+    """All moving-average presets of every (topic, partition) series, one pass.
+
+    With ``deduplicated=False`` the records may still hold redelivered copies;
+    they are dropped inside the averaging shuffle.
+    """
+    dedupe_on = () if deduplicated else ("offset",)
+    return moving_averages(candle_prices(records), presets, dedupe_on=dedupe_on).select(
         "topic", "partition", "indicator", "mts", "value"
     )
 
@@ -27,9 +32,9 @@ def indicator_topic_name(topic):
     return F.regexp_replace(topic, r"\Acandles\.", "indicators.")
 
 
-def indicator_publish(records: DataFrame, presets=PRESETS) -> DataFrame:
+def indicator_publish(records: DataFrame, presets=PRESETS, deduplicated: bool = True) -> DataFrame:
     """Indicator rows with their target topic and formatted line."""
-    return format_indicators(indicator_suite(records, presets)).select(
+    return format_indicators(indicator_suite(records, presets, deduplicated)).select(
         indicator_topic_name(F.col("topic")).alias("topic"), "indicator", "mts", "value", "line"
     )
 
