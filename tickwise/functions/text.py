@@ -39,3 +39,22 @@ def token(tokens: Column | str, index: int | Column) -> Column:
     """Token ``index`` (from 0), or null when the array is shorter."""
     idx = F.lit(index) if isinstance(index, int) else index
     return F.get(_col(tokens), idx)
+
+
+def with_columns_once(df, columns: dict[str, Column]):
+    """Add columns computed exactly once per row.
+
+    The columns come out of a one-row generator, so the optimizer can neither
+    inline them into later expressions nor push a filter that uses them
+    below the point where they are computed; a later filter on a parse
+    result therefore does not repeat the parse.  Columns of the same name
+    are replaced.
+    """
+    packed = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    kept = [F.col(c) for c in df.columns if c not in columns]
+    return df.select(*kept, F.inline(F.array(packed)))
+
+
+def with_tokens(df, text: str, out: str = "tokens"):
+    """Add ``out``: :func:`split_tokens` of column ``text``, computed once per row."""
+    return with_columns_once(df, {out: split_tokens(text)})

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions import as_decimal, as_long, split_tokens, token
+from tickwise.functions import as_decimal, as_long, token
+from tickwise.functions.text import with_columns_once, with_tokens
 
 CANDLE_FIELDS = ["channel_id", "mts", "open", "close", "high", "low", "volume"]
 PRICE_FIELDS = ["open", "close", "high", "low", "volume"]
@@ -24,13 +25,14 @@ def candle_fields(records: DataFrame, text: str = "text") -> DataFrame:
     'too_short' (fewer than 7 tokens), 'bad_number' (token 0 or 1 not a long,
     or one of tokens 2 to 6 not a decimal).  Rejected rows keep null fields.
     """
-    df = records.withColumn("tokens", split_tokens(text))
-    typed = {"channel_id": as_long(token("tokens", 0)), "mts": as_long(token("tokens", 1))}
+    df = with_tokens(records, text)
+    typed = {"_t_channel_id": as_long(token("tokens", 0)), "_t_mts": as_long(token("tokens", 1))}
     for i, name in enumerate(PRICE_FIELDS, start=2):
-        typed[name] = as_decimal(token("tokens", i))
+        typed[f"_t_{name}"] = as_decimal(token("tokens", i))
+    df = with_columns_once(df, typed)
     all_valid = None
-    for expr in typed.values():
-        all_valid = expr.isNotNull() if all_valid is None else (all_valid & expr.isNotNull())
+    for name in typed:
+        all_valid = F.col(name).isNotNull() if all_valid is None else (all_valid & F.col(name).isNotNull())
     t = F.col(text)
     reason = (
         F.when(t.isNull() | (t == ""), F.lit(EMPTY))
@@ -38,9 +40,11 @@ def candle_fields(records: DataFrame, text: str = "text") -> DataFrame:
         .when(~all_valid, F.lit(BAD_NUMBER))
     )
     df = df.withColumn("reason", reason)
-    for name, expr in typed.items():
-        df = df.withColumn(name, F.when(F.col("reason").isNull(), expr))
-    return df
+    replaced = set(typed) | {n[3:] for n in typed}
+    return df.select(
+        *[c for c in df.columns if c not in replaced],
+        *[F.when(F.col("reason").isNull(), F.col(n)).alias(n[3:]) for n in typed],
+    )
 
 
 def parse_candles(records: DataFrame, text: str = "text") -> DataFrame:
@@ -56,9 +60,7 @@ def candle_quarantine(records: DataFrame, text: str = "text") -> DataFrame:
 def parse_candles_text(records: DataFrame, text: str = "text") -> DataFrame:
     """Name the seven fields as unchanged text; only null values and records
     with fewer than 7 tokens are rejected."""
-    df = records.withColumn("tokens", split_tokens(text)).where(
-        F.col(text).isNotNull() & (F.size("tokens") >= 7)
-    )
+    df = with_tokens(records, text).where(F.col(text).isNotNull() & (F.size("tokens") >= 7))
     for i, name in enumerate(CANDLE_FIELDS):
         df = df.withColumn(name, token("tokens", i))
     return df
@@ -83,7 +85,7 @@ def last_packed_price(records: DataFrame, text: str = "text") -> DataFrame:
     without error.  Records whose token ``b+1`` is not a long or whose summed
     tokens are not decimals are left out, as are null values.
     """
-    df = records.where(F.col(text).isNotNull()).withColumn("tokens", split_tokens(text))
+    df = with_tokens(records.where(F.col(text).isNotNull()), text)
     k = F.size("tokens")
     b = F.lit(7) * F.greatest(F.floor((k - 2) / 7), F.lit(0))
     mts_text = token("tokens", b + 1)

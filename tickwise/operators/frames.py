@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions import as_long, split_tokens, strip_frame, token
+from tickwise.functions import as_long, strip_frame, token
+from tickwise.functions.text import with_tokens
 from tickwise.operators.positions import dense_positions
 from tickwise.operators.scans import DEFAULT_BUCKET_ROWS, bucket_of, prefix_max_before
 
@@ -44,7 +45,7 @@ def distinct_frames(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -
 def normalize_frames(frames: DataFrame) -> DataFrame:
     """Add ``line`` (brackets and quotes deleted) and ``tokens`` (comma split,
     empty tokens at the end dropped).  Null frames give null line and tokens."""
-    return frames.withColumn("line", strip_frame("frame")).withColumn("tokens", split_tokens("line"))
+    return with_tokens(frames.withColumn("line", strip_frame("frame")), "line")
 
 
 def _frame_bucket(frames: DataFrame, bucket_rows: int) -> DataFrame:

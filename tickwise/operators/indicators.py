@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions import as_double_or_special, as_long, java_double_text, split_tokens, token
+from tickwise.functions import as_double_or_special, as_long, java_double_text, token
+from tickwise.functions.text import with_columns_once, with_tokens
 
 EMPTY, TOO_SHORT, BAD_NUMBER = "empty", "too_short", "bad_number"
 
@@ -14,9 +15,11 @@ def indicator_fields(records: DataFrame, text: str = "text") -> DataFrame:
     """Add ``indicator`` (token 0 unchanged), ``mts`` (long), ``value``
     (double; NaN and infinities allowed) and ``reason`` (null when accepted,
     else 'empty', 'too_short' or 'bad_number').  Rejected rows keep nulls."""
-    df = records.withColumn("tokens", split_tokens(text))
-    mts = as_long(token("tokens", 1))
-    value = as_double_or_special(token("tokens", 2))
+    df = with_columns_once(
+        with_tokens(records, text),
+        {"_mts": as_long(token("tokens", 1)), "_value": as_double_or_special(token("tokens", 2))},
+    )
+    mts, value = F.col("_mts"), F.col("_value")
     t = F.col(text)
     reason = (
         F.when(t.isNull() | (t == ""), F.lit(EMPTY))
@@ -29,6 +32,7 @@ def indicator_fields(records: DataFrame, text: str = "text") -> DataFrame:
         .withColumn("indicator", F.when(ok, token("tokens", 0)))
         .withColumn("mts", F.when(ok, mts))
         .withColumn("value", F.when(ok, value))
+        .drop("_mts", "_value")
     )
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions import feed_topic, long_to_bytes, split_tokens, token
+from tickwise.functions import feed_topic, long_to_bytes, token
+from tickwise.functions.text import with_tokens
 from tickwise.operators import frames as fr
 from tickwise.operators.archive import assign_row_keys
 from tickwise.operators.candles import candle_fields, ohlc_average
@@ -33,7 +34,7 @@ def frames_to_archive(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS)
     """Gated frames as a fresh candle archive: lines with at least 7 tokens,
     keyed from 0 in (arrival_ms, capture_id, seq) order, cells unchanged."""
     emitted = fr.first_revisions(fr.gate_frames(frames, bucket_rows))
-    rows = emitted.withColumn("_cells", split_tokens("line")).where(F.size("_cells") >= 7)
+    rows = with_tokens(emitted, "line", "_cells").where(F.size("_cells") >= 7)
     rows = rows.select(
         "arrival_ms", "capture_id", "seq",
         *[token("_cells", i).alias(name) for i, name in enumerate(CANDLE_CELLS)],
