@@ -7,7 +7,7 @@ from tickwise.functions.numbers import (
     as_long,
     java_double_text,
 )
-from tickwise.functions.text import split_tokens, strip_frame, token
+from tickwise.functions.text import second_token, split_tokens, strip_frame, token
 from tickwise.functions.time import epoch_millis, millis_to_timestamp
 from tickwise.functions.topics import feed_topic, topic_kind, topic_symbol, topic_timeframe, timeframe_ms
 
@@ -21,6 +21,7 @@ __all__ = [
     "java_double_text",
     "long_to_bytes",
     "millis_to_timestamp",
+    "second_token",
     "split_tokens",
     "strip_frame",
     "timeframe_ms",

@@ -58,3 +58,14 @@ def with_columns_once(df, columns: dict[str, Column]):
 def with_tokens(df, text: str, out: str = "tokens"):
     """Add ``out``: :func:`split_tokens` of column ``text``, computed once per row."""
     return with_columns_once(df, {out: split_tokens(text)})
+
+
+def second_token(line: Column | str) -> Column:
+    """Token 1 of :func:`split_tokens`, without splitting the whole text.
+
+    The text between the first and second comma; null when there is no
+    comma.  Where the full split would drop token 1 as a trailing empty
+    token, this gives '' instead, which no number parse accepts either.
+    """
+    t = _col(line)
+    return F.when(F.instr(t, ",") > 0, F.substring_index(F.substring_index(t, ",", 2), ",", -1))

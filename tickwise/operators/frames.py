@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions import as_long, strip_frame, token
+from tickwise.functions import as_long, second_token, strip_frame
 from tickwise.functions.text import with_tokens
 from tickwise.operators.positions import dense_positions
 from tickwise.operators.scans import DEFAULT_BUCKET_ROWS, bucket_of, prefix_max_before
@@ -55,11 +55,15 @@ def _frame_bucket(frames: DataFrame, bucket_rows: int) -> DataFrame:
 
 
 def _candidate() -> "F.Column":
-    return F.when(F.col("seq") > LAST_HANDSHAKE_SEQ, as_long(token("tokens", 1)))
+    """Token 1 of the stripped line as a long, for frames after the handshake."""
+    return F.when(F.col("seq") > LAST_HANDSHAKE_SEQ, as_long(second_token("line")))
 
 
 def high_water_mark(
-    frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS, raw: DataFrame | None = None
+    frames: DataFrame,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    raw: DataFrame | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Classify distinct, normalized frames and add the gate's mark.
 
@@ -70,20 +74,23 @@ def high_water_mark(
     the one with no mark yet -- is the seed.
 
     ``raw``, the frames before copies were dropped, lets the per-bucket
-    maxima come from a map-side-combined aggregate of the input.
+    maxima come from a map-side-combined aggregate of the input.  With
+    ``drop_copies`` the frames may still hold stored copies, dropped inside
+    the scan's own window (the frames must then be hash-partitioned by
+    capture and bucket, as :func:`gate_frames` does).
     """
-    if "tokens" not in frames.columns:
-        frames = normalize_frames(frames)
+    if "line" not in frames.columns:
+        frames = frames.withColumn("line", strip_frame("frame"))
     frames = _frame_bucket(frames, bucket_rows)
     summary = None
     if raw is not None:
-        summary = _frame_bucket(normalize_frames(raw.select("capture_id", "seq", "frame")), bucket_rows).select(
+        summary = _frame_bucket(raw.select("capture_id", "seq", strip_frame("frame").alias("line")), bucket_rows).select(
             "capture_id", BUCKET, _candidate().alias("_candidate")
         )
     marked = prefix_max_before(
         frames.withColumn("_candidate", _candidate()),
         group=["capture_id"], order="seq", value="_candidate", out="hwm", bucket=BUCKET,
-        summary_source=summary,
+        summary_source=summary, drop_repeated_order=drop_copies,
     )
     kind = (
         F.when(F.col("seq") <= LAST_HANDSHAKE_SEQ, F.lit(HANDSHAKE))
@@ -111,9 +118,14 @@ def gate_status(marked: DataFrame) -> DataFrame:
 
 
 def gate_frames(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Distinct frames, normalized, classified, marked and given a gate status."""
-    distinct = normalize_frames(distinct_frames(frames, bucket_rows))
-    return gate_status(high_water_mark(distinct, bucket_rows, raw=frames))
+    """Distinct frames with ``line``, classified, marked and given a gate status.
+
+    One hash exchange on (capture, seq bucket) feeds a single sorted window
+    that drops stored copies and computes the mark; the carry between
+    buckets comes from a map-side-combined aggregate of the raw frames.
+    """
+    laid_out = frames.withColumn(BUCKET, bucket_of("seq", bucket_rows)).repartition("capture_id", BUCKET)
+    return gate_status(high_water_mark(laid_out, bucket_rows, raw=frames, drop_copies=True))
 
 
 def first_revisions(gated: DataFrame) -> DataFrame:

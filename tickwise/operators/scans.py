@@ -33,6 +33,7 @@ def prefix_max_before(
     out: str,
     bucket: str,
     summary_source: DataFrame | None = None,
+    drop_repeated_order: bool = False,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows of the same group with a
     smaller ``order``; null when there is none.
@@ -49,8 +50,14 @@ def prefix_max_before(
     spec = Window.partitionBy(*group) if group else Window
     earlier = spec.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(*group, bucket, F.max("_bucket_max").over(earlier).alias("_carry"))
+    marked = df.withColumn("_inside", F.max(value).over(inside))
+    if drop_repeated_order:
+        ordered = Window.partitionBy(*group, bucket).orderBy(order)
+        marked = marked.withColumn("_previous_order", F.lag(order).over(ordered)).where(
+            F.col("_previous_order").isNull() | (F.col("_previous_order") != F.col(order))
+        ).drop("_previous_order")
     return (
-        df.withColumn("_inside", F.max(value).over(inside))
+        marked
         .join(carry, on=[*group, bucket], how="left")
         .withColumn(out, F.greatest("_inside", "_carry"))
         .drop("_inside", "_carry")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickwise.functions import as_long, millis_to_timestamp, token
+from tickwise.functions import as_long, millis_to_timestamp, second_token, strip_frame
 from tickwise.operators import frames as fr
 from tickwise.operators.candles import candle_fields, parse_candles_text
 from tickwise.operators.indicators import format_indicators
@@ -56,8 +56,8 @@ def _prepare(df: DataFrame) -> None:
 
 def gate_input(frames: DataFrame) -> DataFrame:
     """Stateless part of the gate: stripped line and token 1 as a candle time."""
-    candidate = F.when(F.col("seq") > fr.LAST_HANDSHAKE_SEQ, as_long(token("tokens", 1)))
-    return fr.normalize_frames(frames).select(
+    candidate = F.when(F.col("seq") > fr.LAST_HANDSHAKE_SEQ, as_long(second_token("line")))
+    return frames.withColumn("line", strip_frame("frame")).select(
         "capture_id", "feed", "seq", "arrival_ms", "line",
         candidate.isNotNull().alias("has_mts"), F.coalesce(candidate, F.lit(0).cast("bigint")).alias("mts"),
     )
