@@ -64,3 +64,29 @@ def moving_average_by_timeframe(records: DataFrame, subscriptions: DataFrame, pr
 def topic_timeframe_ms(topic):
     """Interval of a candle topic from its suffix."""
     return timeframe_ms(F.regexp_extract(topic, r"\.([^.]+)\z", 1))
+
+
+def run_indicator_publish(
+    records: DataFrame,
+    target: str,
+    quarantine_path: str | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    presets=PRESETS,
+) -> int:
+    """The indicator job over decoded candle-topic records read from the
+    earliest offset: rejected candle records go to the quarantine table,
+    indicator lines to the indicator topic.  Returns the lines published."""
+    from tickwise.operators.candles import candle_quarantine
+    from tickwise.operators.topics import distinct_records
+    from tickwise.session import checkpoint_dir
+    from tickwise.sources.topics import write_topic
+
+    checkpoint_dir(records.sparkSession)
+    if quarantine_path:
+        candle_quarantine(distinct_records(records)).select(
+            "topic", "partition", "offset", F.col("text").alias("value"), "reason"
+        ).write.mode("append").parquet(quarantine_path)
+    published = indicator_topic_records(indicator_publish(records, presets, deduplicated=False)).checkpoint(eager=True)
+    write_topic(published, target, fmt, options)
+    return published.count()

@@ -90,3 +90,31 @@ def multi_capture_indicators(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKE
     return moving_averages(priced, presets, series=["feed"], clock="arrival_ms", order="_order").select(
         "feed", "indicator", "mts", "value"
     )
+
+
+def run_candle_ingest(
+    frames: DataFrame,
+    target: str,
+    log_path: str | None = None,
+    fmt: str = "parquet",
+    options: dict | None = None,
+    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+) -> int:
+    """The ingest job: gate the frames, publish one record per new candle to
+    the candle topic and append a delivery log (topic, key as a long, value
+    text, capture, frame number, arrival).  Returns the records published.
+
+    The records are checkpointed once, so the topic and the log are written
+    from the very same rows.
+    """
+    from tickwise.session import checkpoint_dir
+    from tickwise.sources.topics import write_topic
+
+    checkpoint_dir(frames.sparkSession)
+    records = candle_ingest(frames, bucket_rows).checkpoint(eager=True)
+    write_topic(records, target, fmt, options)
+    if log_path:
+        records.select(
+            "topic", F.col("seq").alias("key_seq"), F.col("line").alias("value"), "capture_id", "seq", "arrival_ms"
+        ).write.mode("append").parquet(log_path)
+    return records.count()
