@@ -152,3 +152,25 @@ def test_archive_keys_continue_after_restart(spark, f1_frames, scratch_dir):
     assert run_candle_archive_load(records, table) == 0
     assert table.loads().count() == 3
     assert table.next_key() == 3
+
+
+def test_overlapping_captures_merge_into_one_series(spark):
+    from tickwise.plans.ingest import merged_feed_candles
+
+    feed = "trade:1m:tTESTUSD"
+
+    def capture(cid, seed, updates):
+        # made-up captures: handshake, a snapshot seed, then (arrival, candle time) updates
+        rows = [(cid, feed, 1, 0, "{}"), (cid, feed, 2, 1, "{}"), (cid, feed, 3, 2, f"[7,[[{seed},1,1,1,1,1]]]")]
+        for i, (arrival, mts) in enumerate(updates, start=4):
+            rows.append((cid, feed, i, arrival, f"[7,[{mts},1,2,3,4,5]]"))
+        return rows
+
+    rows = (
+        capture(1, 60000, [(10, 120000), (30, 180000)])
+        + capture(2, 60000, [(15, 120000), (25, 180000), (40, 240000)])
+        + capture(3, 0, [(50, 60000)])
+    )
+    merged = merged_feed_candles(spark.createDataFrame(rows, schemas.FRAMES))
+    got = sorted((r.mts, r.arrival_ms, r.capture_id) for r in merged.collect())
+    assert got == [(120000, 10, 1), (180000, 25, 2), (240000, 40, 2)]

@@ -222,8 +222,9 @@ def frame_census(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> D
     def n(cond):
         return F.count(F.when(cond, F.lit(1)))
 
-    census = gated.groupBy("capture_id").agg(
-        F.any_value("feed").alias("feed"),
+    # A capture belongs to one feed, so grouping by both keeps the groups and
+    # lets the feed ride in the hash key instead of a sort-based buffer.
+    census = gated.groupBy("capture_id", "feed").agg(
         F.count(F.lit(1)).alias("frames"),
         n(F.col("kind") == HANDSHAKE).alias("handshake"),
         n(F.col("kind") == SEED).alias("seed"),

@@ -69,10 +69,15 @@ def merged_feed_candles(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROW
     to the merged series.  The feed-level mark is a bucketed ordered scan
     over arrival time, so a hot feed is spread over many tasks.
     """
+    from tickwise.session import checkpoint_dir
+
+    checkpoint_dir(frames.sparkSession)
     emitted = fr.first_revisions(fr.gate_frames(frames, bucket_rows))
+    # One row per candle and feed, small next to the frames; checkpointed so
+    # the feed-level scan and its carry read it instead of gating twice.
     first_seen = emitted.groupBy("feed", "mts").agg(
         F.min_by(F.struct("arrival_ms", "capture_id", "seq", "line"), F.struct("arrival_ms", "capture_id", "seq")).alias("_f")
-    ).select("feed", "mts", "_f.arrival_ms", "_f.capture_id", "_f.seq", "_f.line")
+    ).select("feed", "mts", "_f.arrival_ms", "_f.capture_id", "_f.seq", "_f.line").checkpoint(eager=True)
     ordered = first_seen.withColumn(
         "_order", F.struct("arrival_ms", "capture_id", "seq", "mts")
     ).withColumn("_abucket", bucket_of("arrival_ms", bucket_ms))
