@@ -122,6 +122,56 @@ def archive_readback_typed(archive: DataFrame) -> DataFrame:
     )
 
 
+PRICE_CELLS = ["open", "close", "high", "low", "volume"]
+
+
+def archived_candles(archive: DataFrame) -> DataFrame:
+    """One row per archived candle (channel_id, timestamp as text): the row
+    with the smallest integer key, its cells prefixed ``_a_``.  Rows null in
+    either identity column are left out."""
+    identified = F.col("channel_id").isNotNull() & F.col("timestamp").isNotNull()
+    key = as_long("row_key")
+    return (
+        archive.where(identified)
+        .groupBy("channel_id", "timestamp")
+        .agg(F.min_by(F.struct("row_key", *PRICE_CELLS), F.struct(key.isNull(), key, F.col("row_key"))).alias("_a"))
+        .select("channel_id", "timestamp", "_a.row_key", *[F.col(f"_a.{c}").alias(f"_a_{c}") for c in PRICE_CELLS])
+    )
+
+
+def latest_topic_candles(text_candles: DataFrame) -> DataFrame:
+    """One row per candle of named-text topic records: the latest record by
+    record time, then offset; its fields prefixed ``_t_``."""
+    carried = ["ts_ms", "topic", "partition", "offset", *PRICE_CELLS]
+    return (
+        text_candles.select("channel_id", F.col("mts").alias("timestamp"), *carried)
+        .groupBy("channel_id", "timestamp")
+        .agg(F.max_by(F.struct(*carried), F.struct("ts_ms", "offset", "topic", "partition")).alias("_t"))
+        .select("channel_id", "timestamp", *[F.col(f"_t.{c}").alias(f"_t_{c}") for c in carried])
+    )
+
+
+def archive_topic_conflicts(archive: DataFrame, text_candles: DataFrame) -> DataFrame:
+    """Candles archived and delivered again on the topic with other cells.
+
+    For each candle (channel_id, timestamp as text) on both sides -- the
+    archive row with the smallest integer key against the latest topic
+    record -- output the pair when any of open, close, high, low and volume
+    differ (null equal to null), with both cell sets and how many differ.
+    """
+    joined = archived_candles(archive).join(latest_topic_candles(text_candles), ["channel_id", "timestamp"], "inner")
+    differing = sum(
+        (~F.col(f"_a_{c}").eqNullSafe(F.col(f"_t_{c}"))).cast("int") for c in PRICE_CELLS
+    )
+    return joined.withColumn("cells_differing", differing).where(F.col("cells_differing") > 0).select(
+        "channel_id", "timestamp", "row_key",
+        F.col("_t_topic").alias("topic"), F.col("_t_partition").alias("partition"), F.col("_t_offset").alias("offset"),
+        *[F.col(f"_a_{c}").alias(f"archive_{c}") for c in PRICE_CELLS],
+        *[F.col(f"_t_{c}").alias(f"topic_{c}") for c in PRICE_CELLS],
+        "cells_differing",
+    )
+
+
 def archive_upsert(archive: DataFrame, text_candles: DataFrame) -> DataFrame:
     """Merge named-text topic candles into an archive: one row per candle.
 
@@ -133,24 +183,11 @@ def archive_upsert(archive: DataFrame, text_candles: DataFrame) -> DataFrame:
     time never merge and stay as they are.  Merging the same records again
     changes nothing.
     """
-    cells = ["open", "close", "high", "low", "volume"]
+    cells = PRICE_CELLS
     identified = F.col("channel_id").isNotNull() & F.col("timestamp").isNotNull()
     key = as_long("row_key")
     unmerged = archive.where(~identified).select("row_key", *CANDLE_CELLS)
-    kept = (
-        archive.where(identified)
-        .groupBy("channel_id", "timestamp")
-        .agg(F.min_by(F.struct("row_key", *cells), F.struct(key.isNull(), key, F.col("row_key"))).alias("_a"))
-        .select("channel_id", "timestamp", "_a.row_key", *[F.col(f"_a.{c}").alias(f"_a_{c}") for c in cells])
-    )
-    latest = (
-        text_candles.select("channel_id", F.col("mts").alias("timestamp"), "ts_ms", "topic", "partition", "offset", *cells)
-        .groupBy("channel_id", "timestamp")
-        .agg(F.max_by(F.struct("ts_ms", "topic", "partition", "offset", *cells),
-                      F.struct("ts_ms", "offset", "topic", "partition")).alias("_t"))
-        .select("channel_id", "timestamp", *[F.col(f"_t.{c}").alias(f"_t_{c}") for c in ["ts_ms", "topic", "partition", "offset", *cells]])
-    )
-    merged = kept.join(latest, on=["channel_id", "timestamp"], how="full_outer")
+    merged = archived_candles(archive).join(latest_topic_candles(text_candles), on=["channel_id", "timestamp"], how="full_outer")
     existing = merged.where(F.col("row_key").isNotNull()).select(
         "row_key", "channel_id", "timestamp",
         *[F.when(F.col("_t_ts_ms").isNotNull(), F.col(f"_t_{c}")).otherwise(F.col(f"_a_{c}")).alias(c) for c in cells],

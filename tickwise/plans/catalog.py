@@ -400,6 +400,13 @@ def archive_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def archive_topic_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles archived and delivered again on the topic with other cells."""
+    return ar.archive_topic_conflicts(
+        read_table(spark, folder, "candle_archive"), cd.parse_candles_text(_candle_records(spark, folder))
+    )
+
+
 def candle_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Missing candle intervals per candle-topic series."""
     return cd.candle_gaps(cd.parse_candles(_candle_records(spark, folder)))
