@@ -30,3 +30,16 @@ def test_dense_positions_are_dense_per_group(spark):
     for rows in by_group.values():
         rows.sort()
         assert [p for _, _, p in rows] == list(range(len(rows)))
+
+
+def test_moving_averages_independent_of_bucket_width(spark, small_folder):
+    from tickwise.operators.topics import read_records
+    from tickwise.operators.windows import moving_averages
+    from tickwise.plans.indicators import candle_prices
+    from tickwise.sources.tables import table_path
+    from tickwise.sources.topics import read_topic
+
+    prices = candle_prices(read_records(read_topic(spark, table_path(small_folder, "candle_topic"))))
+    wide = moving_averages(prices).collect()
+    narrow = moving_averages(prices, bucket_width=2).collect()
+    assert normalized(wide) == normalized(narrow)

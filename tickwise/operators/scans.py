@@ -62,3 +62,38 @@ def prefix_max_before(
         .withColumn(out, F.greatest("_inside", "_carry"))
         .drop("_inside", "_carry")
     )
+
+
+def running_totals(
+    df: DataFrame,
+    group: Sequence[str],
+    order: str,
+    values: dict[str, Column],
+    bucket: str,
+) -> DataFrame:
+    """Add, for each ``out: expression`` of ``values``, the sum of the
+    expression over the rows of the same group up to and including this one
+    in ``order`` -- without gathering a group into one task.
+
+    Sums run inside ``(group, bucket)`` windows, and the totals of earlier
+    buckets come from a per-bucket summary joined back.  ``bucket`` must not
+    decrease with ``order`` inside a group.  When a group fits one bucket
+    the result is the plain running sum; across buckets a floating-point sum
+    may differ in its last bit.
+    """
+    group = list(group)
+    parts = {f"_part_{name}": expr for name, expr in values.items()}
+    staged = df.select("*", *[expr.alias(name) for name, expr in parts.items()])
+    inside = Window.partitionBy(*group, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    summary = staged.groupBy(*group, bucket).agg(*[F.sum(p).alias(f"_bucket{p}") for p in parts])
+    earlier = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(
+        *group, bucket, *[F.sum(f"_bucket{p}").over(earlier).alias(f"_carry{p}") for p in parts]
+    )
+    out = staged
+    for p in parts:
+        out = out.withColumn(f"_inside{p}", F.sum(p).over(inside))
+    out = out.join(carry, on=[*group, bucket], how="left")
+    for name, p in zip(values, parts):
+        out = out.withColumn(name, F.coalesce(F.col(f"_carry{p}"), F.lit(0)) + F.col(f"_inside{p}"))
+    return out.drop(*parts, *[f"_inside{p}" for p in parts], *[f"_carry{p}" for p in parts])

@@ -22,6 +22,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.scans import bucket_of, running_totals
+from tickwise.session import checkpoint_dir
+
 MINUTE_MS = 60_000
 
 
@@ -91,6 +94,8 @@ def moving_averages(
     slide: int | Column | str = MINUTE_MS,
     keep: Sequence[str] = (),
     dedupe_on: Sequence[str] = (),
+    bucket_by: str | None = None,
+    bucket_width: int = 1 << 18,
 ) -> DataFrame:
     """Count-fired sliding-window means of ``price`` for every preset, in one pass.
 
@@ -101,9 +106,13 @@ def moving_averages(
     multiset, duplicates kept.
 
     ``dedupe_on`` names record-identity columns (besides the series) of
-    inputs that still hold delivered copies, identical in every column.  The
-    copies are then dropped inside the window's own hash partitioning, after
-    the fan-out, so no separate shuffle is spent on them.
+    inputs that still hold delivered copies, identical in every column; they
+    are dropped from the narrow price rows, before the fan-out.
+
+    A burst can crowd one window of one series.  The running count and sum
+    are therefore bucketed by ``bucket_by`` (default: the order column, which
+    must then be numeric) in steps of ``bucket_width``, so even a window that
+    holds a large share of all rows is split over many tasks.
     """
     series = list(series)
     specs = F.array(*[
@@ -111,22 +120,28 @@ def moving_averages(
         for p in presets
     ])
     sl = _col(slide).cast("bigint")
-    first = F.floor(F.col(clock) / sl).cast("bigint")
     carried = [slide] if isinstance(slide, str) and slide not in (*series, *keep) else []
+    extra = [bucket_by] if bucket_by and bucket_by not in (*series, *keep, *carried, clock, order) else []
+    base = prices.select(*series, *keep, *carried, *extra, clock, order, "mts", "price")
+    if dedupe_on:
+        base = base.dropDuplicates([*series, *dedupe_on])
+    # The narrow price rows are read twice (the windows and their per-bucket
+    # carry); a reliable checkpoint keeps both reads to one computation.
+    checkpoint_dir(prices.sparkSession)
+    base = base.checkpoint(eager=True)
+    first = F.floor(F.col(clock) / sl).cast("bigint")
     fanned = (
-        prices.select(*series, *keep, *carried, clock, order, "mts", "price", F.inline(specs))
+        base.select("*", F.inline(specs))
         .withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_periods") - 1)))
         .withColumn("_win", first - F.col("_k"))
+        .withColumn("_obucket", bucket_of(bucket_by or order, bucket_width))
+    )
+    totals = running_totals(
+        fanned, [*series, "indicator", "_win"], order,
+        {"_n": F.lit(1).cast("bigint"), "_sum": F.col("price")}, "_obucket",
     )
-    if dedupe_on:
-        fanned = fanned.repartition(*series, "indicator", "_win").dropDuplicates(
-            [*series, "indicator", "_win", *dedupe_on]
-        )
-    w = Window.partitionBy(*series, "indicator", "_win").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        fanned.withColumn("_n", F.count(F.lit(1)).over(w))
-        .withColumn("_sum", F.sum("price").over(w))
-        .where(F.col("_n") % F.col("_every") == 0)
+        totals.where(F.col("_n") % F.col("_every") == 0)
         .select(*series, *keep, "indicator", "mts", (F.col("_sum") / F.col("_n")).alias("value"))
     )
 

@@ -92,7 +92,9 @@ def multi_capture_indicators(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKE
     its captures, on arrival time, in (arrival_ms, capture_id, seq) order."""
     merged = merged_feed_candles(frames, bucket_rows)
     priced = priced_first_revisions(merged).withColumn("_order", F.struct("arrival_ms", "capture_id", "seq"))
-    return moving_averages(priced, presets, series=["feed"], clock="arrival_ms", order="_order").select(
+    return moving_averages(
+        priced, presets, series=["feed"], clock="arrival_ms", order="_order", bucket_by="arrival_ms", bucket_width=3_600_000
+    ).select(
         "feed", "indicator", "mts", "value"
     )
 
