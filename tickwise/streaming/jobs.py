@@ -156,8 +156,7 @@ def start_candle_archive_stream(
     keys continue after every earlier committed batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = read_records(batch)
-        pending = records.join(table.archived_records(before=batch_id), on=RECORD_ID, how="left_anti")
+        pending = _not_yet_archived(read_records(batch), table, batch_id)
         start = table.next_key(before=batch_id)
         rows = candle_archive_rows(parse_candles_text(pending), start=start)
         table.write_load(rows, batch_id)
@@ -172,14 +171,26 @@ def start_indicator_archive_stream(
     """Archive an indicator-topic stream with dense keys across micro-batches."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        records = read_records(batch)
-        pending = records.join(table.archived_records(before=batch_id), on=RECORD_ID, how="left_anti")
+        pending = _not_yet_archived(read_records(batch), table, batch_id)
         rows = indicator_archive_load(pending, start=table.next_key(before=batch_id))
         table.write_load(rows, batch_id)
 
     return _start_batches(topic, write_batch, checkpoint, available_now, processing_time)
 
 
+def _not_yet_archived(records: DataFrame, table: ArchiveTable, batch_id: int) -> DataFrame:
+    """Records above the highest offset committed for their partition by
+    earlier batches: each partition is an ordered log, so anything at or
+    below it is a redelivered copy.  The high-water table has one row per
+    topic partition."""
+    high = table.archived_high_offsets(before=batch_id)
+    return (
+        records.join(high, on=["topic", "partition"], how="left")
+        .where(F.col("_archived_offset").isNull() | (F.col("offset") > F.col("_archived_offset")))
+        .drop("_archived_offset")
+    )
+
+
 def _start_batches(df, fn, checkpoint, available_now, processing_time) -> StreamingQuery:
     writer = df.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
