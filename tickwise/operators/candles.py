@@ -131,3 +131,37 @@ def candle_gaps(candles: DataFrame, bucket_intervals: int = 1 << 18) -> DataFram
             (F.floor((F.col("mts") - F.col("prev_mts")) / F.col("_tf")) - 1).cast("bigint").alias("missing"),
         )
     )
+
+
+# Timeframes one-minute candles roll up into: label and interval in ms.
+ROLLUP_TIMEFRAMES = [("5m", 300_000), ("15m", 900_000), ("1h", 3_600_000)]
+
+
+def candle_rollup(candles: DataFrame, timeframes=ROLLUP_TIMEFRAMES, source_ms: int = 60_000) -> DataFrame:
+    """Roll one-minute candles up into longer bars per (topic, partition).
+
+    Only topics with the ``1m`` suffix are rolled up.  Each candle time keeps
+    its latest delivery (largest offset), so candles sent again count once
+    with their last cells.  A bar ``[start, start + tf)`` takes the open of
+    its first candle, the close of its last, the highest high, the lowest
+    low and the summed volume; ``candles`` counts its candles and
+    ``complete`` tells whether none is missing.  Both aggregations combine
+    map-side before their shuffles.
+    """
+    one_minute = candles.where(F.col("topic").endswith(".1m"))
+    latest = one_minute.groupBy("topic", "partition", "mts").agg(
+        F.max_by(F.struct("open", "close", "high", "low", "volume"), "offset").alias("_c")
+    ).select("topic", "partition", "mts", "_c.*")
+    specs = F.array(*[F.struct(F.lit(n).alias("timeframe"), F.lit(ms).cast("bigint").alias("_tf")) for n, ms in timeframes])
+    bars = latest.select("*", F.inline(specs)).withColumn(
+        "start_mts", F.floor(F.col("mts") / F.col("_tf")).cast("bigint") * F.col("_tf")
+    )
+    return bars.groupBy("topic", "partition", "timeframe", "start_mts").agg(
+        F.min_by("open", "mts").alias("open"),
+        F.max_by("close", "mts").alias("close"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.sum("volume").alias("volume"),
+        F.count(F.lit(1)).alias("candles"),
+        (F.count(F.lit(1)) == F.max("_tf") / F.lit(source_ms)).alias("complete"),
+    )

@@ -407,6 +407,11 @@ def archive_topic_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def candle_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """One-minute candles rolled up into 5m, 15m and 1h bars."""
+    return cd.candle_rollup(cd.parse_candles(_candle_records(spark, folder)))
+
+
 def candle_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Missing candle intervals per candle-topic series."""
     return cd.candle_gaps(cd.parse_candles(_candle_records(spark, folder)))
