@@ -31,9 +31,9 @@ BUCKET = "_bucket"
 def distinct_frames(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
     """One row per ``(capture_id, seq)``: stored copies of a frame count once.
 
-    Rows are hash-partitioned by ``(capture_id, seq bucket)``, the layout the
-    ordered scans of the gate need, so the copies are dropped and the scan
-    runs after a single shuffle, and a large capture spreads over many tasks.
+    For jobs that need distinct frames without gating them (the gate drops
+    copies inside its own window).  Rows are hash-partitioned by
+    ``(capture_id, seq bucket)``, so a large capture spreads over many tasks.
     """
     return (
         frames.withColumn(BUCKET, bucket_of("seq", bucket_rows))
@@ -65,7 +65,7 @@ def high_water_mark(
     raw: DataFrame | None = None,
     drop_copies: bool = False,
 ) -> DataFrame:
-    """Classify distinct, normalized frames and add the gate's mark.
+    """Classify distinct frames and add the gate's mark.
 
     Adds ``kind`` (handshake, seed, update or unparsed), ``mts`` (token 1 as a
     long, for the seed and updates) and ``hwm``, the largest ``mts`` of the
@@ -102,8 +102,10 @@ def high_water_mark(
 
 
 def classify_frames(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> DataFrame:
-    """Label each frame handshake, seed, update or unparsed and extract its candle time."""
-    return high_water_mark(frames, bucket_rows)
+    """Label each distinct frame handshake, seed, update or unparsed and
+    extract its candle time (``kind``, ``mts``; also ``line`` and ``hwm``).
+    Stored copies may be present; they count once."""
+    return gate_frames(frames, bucket_rows).drop("status")
 
 
 def gate_status(marked: DataFrame) -> DataFrame:

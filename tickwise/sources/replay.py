@@ -42,7 +42,7 @@ class TableReplay:
 
     def _slice(self, i: int) -> DataFrame:
         if self.lo is None:
-            return self.df.limit(0) if i == 0 else self.df.where(F.lit(False))
+            return self.df.where(F.lit(False))
         width = (self.hi - self.lo) // self.slices + 1
         index = F.floor((F.col(self.clock) - F.lit(self.lo)) / F.lit(width))
         return self.df.where(index == i)
