@@ -32,3 +32,16 @@ def test_indicator_job_writes_lines_and_quarantine(spark, small_folder, scratch_
     assert lines.where(F.col("key").isNotNull()).count() == 0
     quarantined = spark.read.parquet(f"{scratch_dir}/quarantine")
     assert normalized(quarantined.collect()) == normalized(catalog.candle_quarantine(spark, small_folder).collect())
+
+
+def test_published_lines_reconcile_with_recomputed_indicators(spark, small_folder):
+    from tickwise.operators.indicators import indicator_drift, indicator_fields
+    from tickwise.plans.indicators import indicator_publish, indicator_suite
+
+    records = decode_records(read_topic(spark, table_path(small_folder, "candle_topic")))
+    published = indicator_publish(records, deduplicated=False).select(
+        "topic", F.monotonically_increasing_id().alias("offset"), F.col("line").alias("text")
+    )
+    drift = indicator_drift(indicator_fields(published), indicator_suite(records, deduplicated=False))
+    statuses = {r.status for r in drift.collect()}
+    assert statuses == {"match"}

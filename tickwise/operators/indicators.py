@@ -54,3 +54,54 @@ def format_indicators(indicators: DataFrame) -> DataFrame:
         "line",
         F.concat(F.col("indicator"), F.lit(","), F.col("mts").cast("string"), F.lit(","), java_double_text("value")),
     )
+
+
+def indicator_drift(published: DataFrame, recomputed: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Reconcile published indicator lines with indicators recomputed from candles.
+
+    Both sides are keyed by candle topic, indicator (upper case) and candle
+    time; published lines keep their accepted rows, with the indicator topic
+    name mapped back to its candle topic.  Per key and side: the row count and
+    the smallest, largest and summed value.  ``status`` is 'missing' (never
+    published), 'unexpected' (published, not recomputed), 'mismatch' (counts
+    differ, or a statistic differs by more than ``tolerance`` relative to
+    the values) or 'match'.  Two partial-then-final aggregates and one join.
+    """
+    def side(df: DataFrame, prefix: str) -> DataFrame:
+        return df.groupBy("topic", "indicator", "mts").agg(
+            F.count(F.lit(1)).alias(f"{prefix}_rows"),
+            F.min("value").alias(f"{prefix}_min"),
+            F.max("value").alias(f"{prefix}_max"),
+            F.sum("value").alias(f"{prefix}_sum"),
+        )
+
+    pub = published.where(F.col("reason").isNull()).select(
+        F.regexp_replace("topic", r"\Aindicators\.", "candles.").alias("topic"),
+        F.upper("indicator").alias("indicator"), "mts", "value",
+    )
+    rec = recomputed.select("topic", F.upper("indicator").alias("indicator"), "mts", "value")
+    joined = side(pub, "published").join(side(rec, "recomputed"), ["topic", "indicator", "mts"], "full_outer")
+
+    def close(a: str, b: str) -> F.Column:
+        x, y = F.col(a), F.col(b)
+        scale = F.greatest(F.abs(x), F.abs(y), F.lit(1.0))
+        return (F.abs(x - y) <= F.lit(tolerance) * scale) | (x.isNull() & y.isNull()) | (x == y)
+
+    agree = (
+        (F.col("published_rows") == F.col("recomputed_rows"))
+        & close("published_min", "recomputed_min")
+        & close("published_max", "recomputed_max")
+        & close("published_sum", "recomputed_sum")
+    )
+    status = (
+        F.when(F.col("published_rows").isNull(), F.lit("missing"))
+        .when(F.col("recomputed_rows").isNull(), F.lit("unexpected"))
+        .when(agree, F.lit("match"))
+        .otherwise(F.lit("mismatch"))
+    )
+    return joined.withColumn("status", status).select(
+        "topic", "indicator", "mts",
+        F.coalesce("published_rows", F.lit(0)).alias("published_rows"),
+        F.coalesce("recomputed_rows", F.lit(0)).alias("recomputed_rows"),
+        "published_min", "recomputed_min", "published_max", "recomputed_max", "status",
+    )

@@ -325,6 +325,13 @@ def indicator_latest(spark: SparkSession, folder: str) -> DataFrame:
     return ind.indicator_latest(ind.indicator_fields(_indicator_records(spark, folder)))
 
 
+def indicator_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Published indicator lines against indicators recomputed from the candle topic."""
+    published = ind.indicator_fields(_indicator_records(spark, folder))
+    recomputed = ip.indicator_suite(_candle_deliveries(spark, folder), deduplicated=False)
+    return ind.indicator_drift(published, recomputed)
+
+
 # ---------------------------------------------------------------- archives
 
 def assign_row_keys(spark: SparkSession, folder: str) -> DataFrame:
