@@ -43,3 +43,8 @@ def test_moving_averages_independent_of_bucket_width(spark, small_folder):
     wide = moving_averages(prices).collect()
     narrow = moving_averages(prices, bucket_width=2).collect()
     assert normalized(wide) == normalized(narrow)
+
+
+def test_feed_coverage_independent_of_bucket_width(spark, small_folder):
+    frames = read_table(spark, small_folder, "feed_frames")
+    assert normalized(fr.feed_coverage(frames).collect()) == normalized(fr.feed_coverage(frames, bucket_ms=60_000).collect())

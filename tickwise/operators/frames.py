@@ -286,3 +286,31 @@ def approx_distinct_candles(gated: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy("feed")
         .agg(F.count(F.lit(1)).alias("updates"), F.approx_count_distinct("mts", rsd).alias("candles"))
     )
+
+
+def feed_coverage(frames: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
+    """Per feed, the spans of arrival time covered by at least one capture.
+
+    Each capture covers ``[first arrival, last arrival]``; captures of a feed
+    that overlap or touch merge into one span.  Output: feed, span_start,
+    span_end and captures (how many captures merged into the span).
+
+    Captures are ordered by start; a capture opens a new span when it starts
+    after every earlier capture has ended (a bucketed prefix maximum of the
+    ends), and a bucketed running count of openings numbers the spans, so a
+    feed with very many captures is still spread over many tasks.
+    """
+    from tickwise.operators.scans import running_totals
+
+    spans = frames.groupBy("feed", "capture_id").agg(
+        F.min("arrival_ms").alias("_start"), F.max("arrival_ms").alias("_end")
+    )
+    spans = spans.withColumn("_order", F.struct("_start", "capture_id")).withColumn(
+        "_sbucket", bucket_of("_start", bucket_ms)
+    )
+    reach = prefix_max_before(spans, ["feed"], "_order", "_end", "_reach", "_sbucket")
+    opens = reach.withColumn("_opens", (F.col("_reach").isNull() | (F.col("_start") > F.col("_reach"))).cast("bigint"))
+    numbered = running_totals(opens, ["feed"], "_order", {"_span": F.col("_opens")}, "_sbucket")
+    return numbered.groupBy("feed", "_span").agg(
+        F.min("_start").alias("span_start"), F.max("_end").alias("span_end"), F.count(F.lit(1)).alias("captures")
+    ).select("feed", "span_start", "span_end", "captures")

@@ -130,6 +130,11 @@ def frame_seq_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return fr.frame_seq_gaps(_frames(spark, folder))
 
 
+def feed_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per feed, the arrival-time spans covered by at least one capture."""
+    return fr.feed_coverage(_frames(spark, folder))
+
+
 def revision_depth(spark: SparkSession, folder: str) -> DataFrame:
     """In-order updates per candle of every capture."""
     return fr.revision_depth(_gated(spark, folder)).select("capture_id", "mts", "updates", "first_seq")
