@@ -48,3 +48,13 @@ def test_moving_averages_independent_of_bucket_width(spark, small_folder):
 def test_feed_coverage_independent_of_bucket_width(spark, small_folder):
     frames = read_table(spark, small_folder, "feed_frames")
     assert normalized(fr.feed_coverage(frames).collect()) == normalized(fr.feed_coverage(frames, bucket_ms=60_000).collect())
+
+
+def test_candle_gaps_independent_of_bucket_width(spark, small_folder):
+    from tickwise.operators.candles import candle_gaps, parse_candles
+    from tickwise.operators.topics import read_records
+    from tickwise.sources.tables import table_path
+    from tickwise.sources.topics import read_topic
+
+    candles = parse_candles(read_records(read_topic(spark, table_path(small_folder, "candle_topic"))))
+    assert normalized(candle_gaps(candles).collect()) == normalized(candle_gaps(candles, bucket_intervals=3).collect())

@@ -117,13 +117,15 @@ def candle_gaps(candles: DataFrame, bucket_intervals: int = 1 << 18) -> DataFram
     from tickwise.operators.scans import bucket_of, prefix_max_before
 
     tf = timeframe_ms(F.regexp_extract("topic", r"\.([^.]+)\z", 1))
-    distinct = (
+    times = (
         candles.select("topic", "partition", "mts", tf.alias("_tf"))
         .where(F.col("_tf").isNotNull())
-        .dropDuplicates(["topic", "partition", "mts"])
+        .withColumn("_mbucket", bucket_of("mts", F.col("_tf") * F.lit(bucket_intervals)))
+    )
+    distinct = times.dropDuplicates(["topic", "partition", "_mbucket", "mts"])
+    with_prev = prefix_max_before(
+        distinct, ["topic", "partition"], "mts", "mts", "prev_mts", "_mbucket", summary_source=times
     )
-    distinct = distinct.withColumn("_mbucket", bucket_of("mts", F.col("_tf") * F.lit(bucket_intervals)))
-    with_prev = prefix_max_before(distinct, ["topic", "partition"], "mts", "mts", "prev_mts", "_mbucket")
     return (
         with_prev.where(F.col("prev_mts").isNotNull() & (F.col("mts") - F.col("prev_mts") > F.col("_tf")))
         .select(
