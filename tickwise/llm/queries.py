@@ -12,7 +12,18 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import exact_copies, languages, line_rules, mixing, packing, quality_model, shards, similar_documents, token_files
+from tickwise.llm import (
+    exact_copies,
+    languages,
+    line_rules,
+    mixing,
+    packing,
+    quality_model,
+    repeated_passages,
+    shards,
+    similar_documents,
+    token_files,
+)
 from tickwise.session import checkpoint_dir
 from tickwise.sources.tables import read_table
 
@@ -44,6 +55,11 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
     return line_rules.clean_lines(read_table(spark, folder, "documents")).drop("clean_text", "clean_share")
 
 
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 400 bytes or more that occur elsewhere."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"), with_text=False)
+
+
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose word shingles overlap by 80 percent or more."""
     return similar_documents.similar_documents(read_table(spark, folder, "documents"))
