@@ -6,8 +6,9 @@ prefix.  Documents with the same prefix and size are one group, and only
 groups are joined.  A link needs no more than one path, so the join runs in
 two rounds:
 
-1. Every group is compared with the first group of each shingle in its prefix.
-   This joins a thousand near copies by a thousand comparisons.
+1. Every group is compared with one group for each shingle in its prefix, first
+   with the smallest, then, as long as this finds links, with others drawn by a
+   hash.  This joins a thousand near copies by a few thousand comparisons.
 2. Documents that share a prefix shingle and are not yet linked are all compared.
 
 Before texts are compared, pairs are tested by parity signatures, which bound
@@ -22,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.llm.batches import text_slices
@@ -31,6 +32,7 @@ from tickwise.llm.shingles import shingle_sets
 from tickwise.session import checkpoint_dir
 
 FREQUENCY_BITS = 20  # shingles are counted in this many hash ranges, in blocks of 2**16
+_MOST_BROADCAST = 1_000_000  # document ids, 8 bytes each
 _SETS = "doc_id bigint, n bigint, whole binary, prefix_key binary, prefix array<bigint>, signature binary"
 
 
@@ -123,8 +125,11 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -
         .select("a", "b", "x", "y", (F.col("n_a") + F.col("n_b")).alias("total"))
         .mapInArrow(screen, "a bigint, b bigint").checkpoint()
     )
-    if near.isEmpty():
+    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
+    count = ids.count()
+    if not count:
         return near
+    texts = texts.join(F.broadcast(ids) if count <= _MOST_BROADCAST else ids, "doc_id", "left_semi")
     return (
         near.join(side(texts, "a", text="text_a"), "a").join(side(texts, "b", text="text_b"), "b")
         .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint").checkpoint()
@@ -157,7 +162,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     in_group = sets.select("doc_id", "n", "prefix_key").join(groups, ["n", "prefix_key"]).select("doc_id", "g", "n").checkpoint()
     tokens = (
         sets.join(in_group.filter("doc_id = g").select("doc_id"), "doc_id")
-        .select(F.col("doc_id").alias("g"), "n", F.explode("prefix").alias("token")).repartition("token")
+        .select(F.col("doc_id").alias("g"), "n", F.posexplode("prefix").alias("place", "token")).repartition("token")
     )
     # Most shingles occur once; of the others, the first group is compared with every group.
     shared = tokens.groupBy("token").agg(F.min("g").alias("first"), F.count(F.lit(1)).alias("c")).filter("c > 1").drop("c")
@@ -166,9 +171,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     inside = in_group.filter("doc_id <> g").select(F.col("g").alias("a"), F.col("doc_id").alias("b"))
     links = _linked(with_first.unionByName(inside).distinct(), sets, texts, percent)
 
-    rest = _unlinked_pairs(shared, in_group, connected_components(links), percent).checkpoint()
-    if not rest.isEmpty():
-        links = links.unionByName(_linked(rest, sets, texts, percent))
+    docs, draw = _placed(in_group, links), 0
+    while True:
+        mixed = _mixed_tokens(shared, docs).checkpoint()
+        more = _linked(_drawn_pairs(mixed, draw), sets, texts, percent)
+        if more.isEmpty():
+            break
+        links, draw = links.unionByName(more), draw + 1
+        docs = _placed(in_group, links)
+    links = links.unionByName(_linked(_unlinked_pairs(mixed, docs, percent), sets, texts, percent))
     found = connected_components(links)
     return (
         described.select("doc_id", F.col("n").alias("n_shingles")).join(members, "doc_id", "left")
@@ -177,29 +188,44 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     )
 
 
-def _unlinked_pairs(shared: DataFrame, in_group: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of documents whose groups share a shingle and whose components differ."""
-    docs = (
-        in_group.join(components, F.col("doc_id") == F.col("node"), "left")
+def _placed(in_group: DataFrame, links: DataFrame) -> DataFrame:
+    """Every document with its group and the component that the links so far give it."""
+    return (
+        in_group.join(connected_components(links), F.col("doc_id") == F.col("node"), "left")
         .select("doc_id", "g", "n", F.coalesce("component", "doc_id").alias("component")).checkpoint()
     )
+
+
+def _mixed_tokens(shared: DataFrame, docs: DataFrame) -> DataFrame:
+    """The shared shingles whose groups are not all in one component, with the components of each group."""
     groups = docs.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    tokens = shared.select("token", "g", "n").join(groups, "g")
+    tokens = shared.select("token", "place", "g", "n").join(groups, "g")
     mixed = tokens.groupBy("token").agg(F.min("low").alias("x"), F.max("high").alias("y")).filter("x <> y").select("token")
-    tokens = tokens.join(mixed, "token").checkpoint()
-    a, b = tokens.alias("a"), tokens.alias("b")
-    apart = "a.g < b.g and not (a.low = b.high and a.high = b.low)"
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & F.expr(apart) & _size_fits(percent, "a.n", "b.n"))
-    pairs = pairs.select(F.col("a.g").alias("ga"), F.col("b.g").alias("gb")).distinct()
-    pairs = pairs.unionByName(groups.filter("low <> high").select(F.col("g").alias("ga"), F.col("g").alias("gb")))
+    return tokens.join(mixed, "token")
+
+
+def _drawn_pairs(mixed: DataFrame, draw: int) -> DataFrame:
+    """Every group with one group for each of its shingles, if their components differ."""
+    chosen = mixed.groupBy("token").agg(F.min(F.struct(F.xxhash64("g", "token", F.lit(draw)), "g", "low")).alias("c"))
+    pairs = mixed.join(chosen, "token").filter("low <> c.low").select("g", F.col("c.g").alias("h"))
+    return pairs.select(F.least("g", "h").alias("a"), F.greatest("g", "h").alias("b")).distinct()
+
+
+def _unlinked_pairs(mixed: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs of documents whose groups share a shingle and whose components differ.
+
+    At the first shingle that two prefixes share, what is left of both sets
+    must still be large enough for the similarity.
+    """
+    a, b = mixed.alias("a"), mixed.alias("b")
+    apart = F.expr("a.g < b.g and not (a.low = b.high and a.high = b.low)")
+    enough = F.expr(f"{100 + percent} * least(a.n - a.place, b.n - b.place) >= {percent} * (a.n + b.n)")
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & apart & enough).select(F.col("a.g").alias("ga"), F.col("b.g").alias("gb")).distinct()
+    split = docs.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
+    pairs = pairs.unionByName(split.select(F.col("g").alias("ga"), F.col("g").alias("gb")))
     x = docs.select(F.col("g").alias("ga"), F.col("doc_id").alias("x"), F.col("component").alias("cx"))
     y = docs.select(F.col("g").alias("gb"), F.col("doc_id").alias("y"), F.col("component").alias("cy"))
     return (
         pairs.join(x, "ga").join(y, "gb").filter("cx <> cy")
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
     )
-
-
-def _size_fits(percent: int, a: str, b: str) -> Column:
-    """Sets of these sizes can be similar enough."""
-    return 100 * F.least(F.col(a), F.col(b)) >= percent * F.greatest(F.col(a), F.col(b))
