@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.batches import text_slices
 from tickwise.llm.tokens import ID_BYTES, encoder
 from tickwise.operators.positions import dense_positions
+from tickwise.session import checkpoint_dir
 
 Pattern = tuple[dict[int, int], int]
 
@@ -105,7 +106,9 @@ def pack_documents(
     packed each; an empty table gives no rows.  Other columns are left out.
     """
     spark = docs.sparkSession
-    pieces = token_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, with_ids)
+    checkpoint_dir(spark)
+    # Stored, because sorting reads its input twice and encoding is the expensive part.
+    pieces = token_pieces(docs, tokenizer, end_id, capacity, id_col, text_col, with_ids).checkpoint()
     placed = dense_positions(pieces, ["doc_id", "start", "ids_crc32"], out="rank", within=["length"])
     counts = {r["length"]: r["count"] for r in placed.groupBy("length").count().collect()}
     full = counts.pop(capacity, 0)
