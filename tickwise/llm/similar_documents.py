@@ -7,8 +7,7 @@ groups are joined.  A link needs no more than one path, so the join runs in
 two rounds:
 
 1. Every group is compared with one group for each shingle in its prefix, first
-   with the smallest, then, as long as this finds links, with others drawn by a
-   hash.  This joins a thousand near copies by a few thousand comparisons.
+   with the smallest, then with others drawn by a hash.  This joins a thousand near copies by a few thousand comparisons.
 2. Documents that share a prefix shingle and are not yet linked are all compared.
 
 Before texts are compared, pairs are tested by parity signatures, which bound
@@ -32,6 +31,7 @@ from tickwise.llm.shingles import shingle_sets
 from tickwise.session import checkpoint_dir
 
 FREQUENCY_BITS = 20  # shingles are counted in this many hash ranges, in blocks of 2**16
+_DRAWS = 2
 _MOST_BROADCAST = 1_000_000  # document ids, 8 bytes each
 _SETS = "doc_id bigint, n bigint, whole binary, prefix_key binary, prefix array<bigint>, signature binary"
 
@@ -171,15 +171,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     inside = in_group.filter("doc_id <> g").select(F.col("g").alias("a"), F.col("doc_id").alias("b"))
     links = _linked(with_first.unionByName(inside).distinct(), sets, texts, percent)
 
-    docs, draw = _placed(in_group, links), 0
-    while True:
-        mixed = _mixed_tokens(shared, docs).checkpoint()
-        more = _linked(_drawn_pairs(mixed, draw), sets, texts, percent)
+    docs = _placed(in_group, links)
+    for draw in range(_DRAWS):
+        more = _linked(_drawn_pairs(_mixed_tokens(shared, docs), draw), sets, texts, percent)
         if more.isEmpty():
             break
-        links, draw = links.unionByName(more), draw + 1
+        links = links.unionByName(more)
         docs = _placed(in_group, links)
-    links = links.unionByName(_linked(_unlinked_pairs(mixed, docs, percent), sets, texts, percent))
+    rest = _unlinked_pairs(_mixed_tokens(shared, docs), docs, percent)
+    links = links.unionByName(_linked(rest, sets, texts, percent))
     found = connected_components(links)
     return (
         described.select("doc_id", F.col("n").alias("n_shingles")).join(members, "doc_id", "left")
