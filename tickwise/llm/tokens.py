@@ -22,7 +22,7 @@ _LOADED: dict[str, WordEncoder] = {}
 class WordEncoder:
     """Token ids of whole texts by a ``tokenizers`` vocabulary file."""
 
-    def __init__(self, path: str, most_words: int = 1_200_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
