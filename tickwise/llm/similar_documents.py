@@ -6,8 +6,8 @@ prefix.  Documents with the same prefix and size are one group, and only
 groups are joined.  A link needs no more than one path, so the join runs in
 two rounds:
 
-1. Every group is compared with one group for each shingle in its prefix, first
-   with the smallest, then with others drawn by a hash.  This joins a thousand near copies by a few thousand comparisons.
+1. Every group is compared with the smallest group of each shingle in its prefix,
+   then, a few times, with one drawn from another component.  This joins a thousand near copies by a few thousand comparisons.
 2. Documents that share a prefix shingle and are not yet linked are all compared.
 
 Before texts are compared, pairs are tested by parity signatures, which bound
@@ -31,7 +31,7 @@ from tickwise.llm.shingles import shingle_sets
 from tickwise.session import checkpoint_dir
 
 FREQUENCY_BITS = 20  # shingles are counted in this many hash ranges, in blocks of 2**16
-_DRAWS = 2
+_DRAWS = 3
 _MOST_BROADCAST = 1_000_000  # document ids, 8 bytes each
 _SETS = "doc_id bigint, n bigint, whole binary, prefix_key binary, prefix array<bigint>, signature binary"
 
@@ -205,9 +205,10 @@ def _mixed_tokens(shared: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _drawn_pairs(mixed: DataFrame, draw: int) -> DataFrame:
-    """Every group with one group for each of its shingles, if their components differ."""
+    """Every group with one of another component, drawn from those chosen for its shingles."""
     chosen = mixed.groupBy("token").agg(F.min(F.struct(F.xxhash64("g", "token", F.lit(draw)), "g", "low")).alias("c"))
     pairs = mixed.join(chosen, "token").filter("low <> c.low").select("g", F.col("c.g").alias("h"))
+    pairs = pairs.groupBy("g").agg(F.min(F.struct(F.xxhash64("g", "h", F.lit(draw)), "h")).alias("one")).select("g", F.col("one.h").alias("h"))
     return pairs.select(F.least("g", "h").alias("a"), F.greatest("g", "h").alias("b")).distinct()
 
 
