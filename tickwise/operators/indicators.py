@@ -85,7 +85,9 @@ def indicator_drift(published: DataFrame, recomputed: DataFrame, tolerance: floa
     def close(a: str, b: str) -> F.Column:
         x, y = F.col(a), F.col(b)
         scale = F.greatest(F.abs(x), F.abs(y), F.lit(1.0))
-        return (F.abs(x - y) <= F.lit(tolerance) * scale) | (x.isNull() & y.isNull()) | (x == y)
+        # NaN and infinity agree with themselves only; a difference with them is no measure.
+        finite = (F.abs(x) < float("inf")) & (F.abs(y) < float("inf"))
+        return (finite & (F.abs(x - y) <= F.lit(tolerance) * scale)) | (x.isNull() & y.isNull()) | (x == y)
 
     agree = (
         (F.col("published_rows") == F.col("recomputed_rows"))

@@ -351,7 +351,7 @@ def candle_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     table = ArchiveTable(
         spark, work_folder(spark, "candle-archive"), CANDLE_CELLS, base=read_table(spark, folder, "candle_archive")
     )
-    arch.run_candle_archive_load(_candle_records(spark, folder), table)
+    arch.run_candle_archive_load(_candle_records(spark, folder), table, quarantine_path=work_folder(spark, "candle-quarantine"))
     return table.loads().select(*arch.ARCHIVE_COLUMNS)
 
 
@@ -374,7 +374,9 @@ def candle_archive_restart(spark: SparkSession, folder: str) -> DataFrame:
 def indicator_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     """Archive the indicator topic with dense keys from 0; the rows, read back."""
     table = ArchiveTable(spark, work_folder(spark, "indicator-archive"), INDICATOR_CELLS)
-    arch.run_indicator_archive_load(_indicator_records(spark, folder), table)
+    arch.run_indicator_archive_load(
+        _indicator_records(spark, folder), table, quarantine_path=work_folder(spark, "indicator-quarantine")
+    )
     return table.loads().select(*arch.INDICATOR_ARCHIVE_COLUMNS)
 
 
