@@ -26,14 +26,35 @@ def test_ingest_job_writes_topic_and_log(spark, small_folder, scratch_dir):
 
 def test_indicator_job_writes_lines_and_quarantine(spark, small_folder, scratch_dir):
     records = decode_records(read_topic(spark, table_path(small_folder, "candle_topic")))
-    n = run_indicator_publish(records, f"{scratch_dir}/indicators", quarantine_path=f"{scratch_dir}/quarantine")
+    published = run_indicator_publish(records, f"{scratch_dir}/indicators", quarantine_path=f"{scratch_dir}/quarantine")
     lines = spark.read.parquet(f"{scratch_dir}/indicators")
-    assert lines.count() == n == catalog.indicator_publish(spark, small_folder).count()
+    assert normalized(lines.select("topic", F.decode("value", "UTF-8").alias("line")).collect()) == normalized(
+        published.select("topic", "line").collect()
+    )
+    assert normalized(published.collect()) == normalized(catalog.indicator_publish(spark, small_folder).collect())
     assert lines.where(F.col("key").isNotNull()).count() == 0
     quarantined = spark.read.parquet(f"{scratch_dir}/quarantine")
     assert normalized(quarantined.collect()) == normalized(catalog.candle_quarantine(spark, small_folder).collect())
 
 
+def test_jobs_on_empty_tables(spark, small_folder, scratch_dir):
+    for name in ("feed_frames", "candle_topic"):
+        read_table(spark, small_folder, name).limit(0).write.parquet(table_path(scratch_dir, name))
+    for job in (
+        catalog.candle_ingest, catalog.publish_candles, catalog.candle_quarantine,
+        catalog.indicator_publish, catalog.publish_indicators,
+    ):
+        assert job(spark, scratch_dir).count() == 0
+        assert job(spark, scratch_dir).columns == job(spark, small_folder).columns
+
+
+def test_published_indicators_are_the_formatted_lines(spark, small_folder):
+    landed = catalog.publish_indicators(spark, small_folder)
+    lines = catalog.format_indicators(spark, small_folder)
+    named = lines.select(F.regexp_replace("topic", "^candles", "indicators").alias("topic"), "line")
+    assert normalized(landed.select("topic", F.decode("value", "UTF-8").alias("line")).collect()) == normalized(named.collect())
+
+
 def test_published_lines_reconcile_with_recomputed_indicators(spark, small_folder):
     from tickwise.operators.indicators import indicator_drift, indicator_fields
     from tickwise.plans.indicators import indicator_publish, indicator_suite

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tickwise.plans import catalog
@@ -36,3 +38,11 @@ def test_scan_reads_only_needed_columns(spark, small_folder):
     df = catalog.topic_offset_audit(spark, small_folder)
     scans = [line for line in df._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
     assert scans and all("value" not in s.split("ReadSchema")[-1] for s in scans)
+
+
+@pytest.mark.parametrize("name", ["high_water_mark", "classify_frames", "suppressed_frames", "revision_depth", "frame_census"])
+def test_frame_text_stays_out_of_shuffles(spark, small_folder, name):
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = getattr(catalog, name)(spark, small_folder)._jdf.queryExecution().explainString(mode)
+    moved = re.findall(r"Exchange *\nInput \[\d+\]: \[(.*)\]", plan)
+    assert moved and not any("frame#" in columns or "line#" in columns for columns in moved)

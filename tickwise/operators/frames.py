@@ -54,9 +54,13 @@ def _frame_bucket(frames: DataFrame, bucket_rows: int) -> DataFrame:
     return frames.withColumn(BUCKET, bucket_of("seq", bucket_rows))
 
 
-def _candidate() -> "F.Column":
+def _line(frames: DataFrame) -> "F.Column":
+    return F.col("line") if "line" in frames.columns else strip_frame("frame")
+
+
+def _candidate(line: "F.Column") -> "F.Column":
     """Token 1 of the stripped line as a long, for frames after the handshake."""
-    return F.when(F.col("seq") > LAST_HANDSHAKE_SEQ, as_long(second_token("line")))
+    return F.when(F.col("seq") > LAST_HANDSHAKE_SEQ, as_long(second_token(line)))
 
 
 def high_water_mark(
@@ -84,12 +88,11 @@ def high_water_mark(
     frames = _frame_bucket(frames, bucket_rows)
     summary = None
     if raw is not None:
-        summary = _frame_bucket(raw.select("capture_id", "seq", strip_frame("frame").alias("line")), bucket_rows).select(
-            "capture_id", BUCKET, _candidate().alias("_candidate")
-        )
+        summary = _frame_bucket(raw, bucket_rows).select("capture_id", BUCKET, _candidate(_line(raw)).alias("_candidate"))
+    if "_candidate" not in frames.columns:
+        frames = frames.withColumn("_candidate", _candidate(F.col("line")))
     marked = prefix_max_before(
-        frames.withColumn("_candidate", _candidate()),
-        group=["capture_id"], order="seq", value="_candidate", out="hwm", bucket=BUCKET,
+        frames, group=["capture_id"], order="seq", value="_candidate", out="hwm", bucket=BUCKET,
         summary_source=summary, drop_repeated_order=drop_copies,
     )
     kind = (
@@ -124,9 +127,12 @@ def gate_frames(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Da
 
     One hash exchange on (capture, seq bucket) feeds a single sorted window
     that drops stored copies and computes the mark; the carry between
-    buckets comes from a map-side-combined aggregate of the raw frames.
+    buckets comes from a map-side-combined aggregate of the raw frames.  The
+    candle time is read before the exchange, so the text of the frames only
+    travels for jobs that return it.
     """
-    laid_out = frames.withColumn(BUCKET, bucket_of("seq", bucket_rows)).repartition("capture_id", BUCKET)
+    timed = frames.withColumn("_candidate", _candidate(_line(frames)))
+    laid_out = timed.withColumn(BUCKET, bucket_of("seq", bucket_rows)).repartition("capture_id", BUCKET)
     return gate_status(high_water_mark(laid_out, bucket_rows, raw=frames, drop_copies=True))
 
 

@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.functions import long_to_bytes
 from tickwise.operators import archive as ar
 from tickwise.operators import candles as cd
 from tickwise.operators import frames as fr
@@ -30,7 +31,7 @@ from tickwise.sources.archive import ArchiveTable
 from tickwise.sources.frames import read_frames as _read_frames
 from tickwise.sources.tables import read_table, table_path
 from tickwise.sources.topics import read_topic as _read_topic
-from tickwise.sources.topics import write_topic
+from tickwise.sources.topics import read_written_topic, write_topic
 
 TOPIC_SERIES = ["topic", "partition"]
 
@@ -104,8 +105,8 @@ def latest_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def number_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Feed-wide frame numbers in arrival order over all captures."""
-    distinct = _frames(spark, folder).dropDuplicates(["capture_id", "seq"])
-    return fr.number_frames(distinct).select("feed", "capture_id", "seq", "feed_seq")
+    frames = _frames(spark, folder).select("feed", "capture_id", "seq", "arrival_ms")
+    return fr.number_frames(frames.dropDuplicates(["capture_id", "seq"])).select("feed", "capture_id", "seq", "feed_seq")
 
 
 def limit_by_time(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,9 +154,12 @@ def approx_distinct_candles(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 def candle_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw frames to keyed candle-topic records."""
-    return ingest.candle_ingest(_frames(spark, folder)).select(
-        "capture_id", "feed", "seq", "arrival_ms", "topic", "key", "value"
+    """Publish the gated frames as keyed candle-topic records; every delivery, from the job's log."""
+    target = work_folder(spark, "candle-ingest")
+    ingest.run_candle_ingest(_frames(spark, folder), f"{target}/topic", log_path=f"{target}/log")
+    return spark.read.parquet(f"{target}/log").select(
+        "capture_id", "feed", "seq", "arrival_ms", "topic",
+        long_to_bytes("key_seq").alias("key"), F.encode("value", "UTF-8").alias("value"),
     )
 
 
@@ -164,7 +168,7 @@ def publish_candles(spark: SparkSession, folder: str) -> DataFrame:
     target = work_folder(spark, "candle-topic")
     records = ingest.candle_ingest(_frames(spark, folder))
     write_topic(records, target)
-    return spark.read.parquet(target).select("topic", "key", "value")
+    return read_written_topic(spark, target).select("topic", "key", "value")
 
 
 def frames_to_archive(spark: SparkSession, folder: str) -> DataFrame:
@@ -204,10 +208,12 @@ def parse_candles_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candle_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Rejected candle records with their reason."""
-    return cd.candle_quarantine(_candle_records(spark, folder)).select(
+    """Write rejected candle records, with their reason, to a quarantine table and read it back."""
+    target = work_folder(spark, "candle-quarantine")
+    cd.candle_quarantine(_candle_records(spark, folder)).select(
         "topic", "partition", "offset", F.col("text").alias("value"), "reason"
-    )
+    ).write.parquet(target)
+    return spark.read.parquet(target)
 
 
 def ohlc_average(spark: SparkSession, folder: str) -> DataFrame:
@@ -305,8 +311,11 @@ def format_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def indicator_publish(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole indicator job: candle topic to indicator lines."""
-    return ip.indicator_publish(_candle_deliveries(spark, folder), deduplicated=False)
+    """The whole indicator job: candle topic to indicator lines, with a quarantine of rejected records."""
+    target = work_folder(spark, "indicator-publish")
+    return ip.run_indicator_publish(
+        _candle_deliveries(spark, folder), f"{target}/topic", quarantine_path=f"{target}/quarantine"
+    )
 
 
 def publish_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +323,7 @@ def publish_indicators(spark: SparkSession, folder: str) -> DataFrame:
     target = work_folder(spark, "indicator-topic")
     published = ip.indicator_publish(_candle_deliveries(spark, folder), deduplicated=False)
     write_topic(ip.indicator_topic_records(published), target)
-    return spark.read.parquet(target).select("key", "value", "topic")
+    return read_written_topic(spark, target).select("key", "value", "topic")
 
 
 # ---------------------------------------------------------------- indicator topic

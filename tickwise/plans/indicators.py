@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions import timeframe_ms
 from tickwise.operators.candles import ohlc_average, parse_candles
 from tickwise.operators.indicators import format_indicators
 from tickwise.operators.windows import PRESETS, moving_averages
@@ -61,11 +60,6 @@ def moving_average_by_timeframe(records: DataFrame, subscriptions: DataFrame, pr
     return moving_averages(priced, presets, slide="_tf").select("topic", "partition", "indicator", "mts", "value")
 
 
-def topic_timeframe_ms(topic):
-    """Interval of a candle topic from its suffix."""
-    return timeframe_ms(F.regexp_extract(topic, r"\.([^.]+)\z", 1))
-
-
 def run_indicator_publish(
     records: DataFrame,
     target: str,
@@ -73,10 +67,11 @@ def run_indicator_publish(
     fmt: str = "parquet",
     options: dict | None = None,
     presets=PRESETS,
-) -> int:
+) -> DataFrame:
     """The indicator job over decoded candle-topic records read from the
     earliest offset: rejected candle records go to the quarantine table,
-    indicator lines to the indicator topic.  Returns the lines published."""
+    indicator lines to the indicator topic.  Returns the published rows, as
+    :func:`indicator_publish` does, from the same checkpoint that was written."""
     from tickwise.operators.candles import candle_quarantine
     from tickwise.operators.topics import distinct_records
     from tickwise.session import checkpoint_dir
@@ -87,6 +82,6 @@ def run_indicator_publish(
         candle_quarantine(distinct_records(records)).select(
             "topic", "partition", "offset", F.col("text").alias("value"), "reason"
         ).write.mode("append").parquet(quarantine_path)
-    published = indicator_topic_records(indicator_publish(records, presets, deduplicated=False)).checkpoint(eager=True)
-    write_topic(published, target, fmt, options)
-    return published.count()
+    published = indicator_publish(records, presets, deduplicated=False).checkpoint(eager=True)
+    write_topic(indicator_topic_records(published), target, fmt, options)
+    return published

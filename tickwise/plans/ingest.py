@@ -109,7 +109,7 @@ def run_candle_ingest(
 ) -> int:
     """The ingest job: gate the frames, publish one record per new candle to
     the candle topic and append a delivery log (topic, key as a long, value
-    text, capture, frame number, arrival).  Returns the records published.
+    text, capture, feed, frame number, arrival).  Returns the records published.
 
     The records are checkpointed once, so the topic and the log are written
     from the very same rows.
@@ -122,6 +122,6 @@ def run_candle_ingest(
     write_topic(records, target, fmt, options)
     if log_path:
         records.select(
-            "topic", F.col("seq").alias("key_seq"), F.col("line").alias("value"), "capture_id", "seq", "arrival_ms"
+            "topic", F.col("seq").alias("key_seq"), F.col("line").alias("value"), "capture_id", "feed", "seq", "arrival_ms"
         ).write.mode("append").parquet(log_path)
     return records.count()

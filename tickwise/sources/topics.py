@@ -65,6 +65,11 @@ def read_topic_stream(
     return df
 
 
+def read_written_topic(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
+    """The ``topic, key, value`` records of a folder that :func:`write_topic` wrote; none if it wrote none."""
+    return spark.read.format(fmt).schema("topic string, key binary, value binary").load(target)
+
+
 def write_topic(
     records: DataFrame,
     target: str,
@@ -74,7 +79,8 @@ def write_topic(
     """Append ``topic, key, value`` records to a broker or a topic folder.
 
     A folder append is committed as one job: readers see all of its files or
-    none.  The folder is partitioned by topic.
+    none.  The folder is partitioned by topic, and rows are first brought
+    together by topic, so that the number of files follows the data.
     """
     out = records.select("topic", "key", "value")
     if fmt == "kafka":
@@ -83,4 +89,4 @@ def write_topic(
             writer = writer.option(k, v)
         writer.save()
         return
-    out.write.mode("append").format(fmt).partitionBy("topic").save(target)
+    out.hint("rebalance", F.col("topic")).write.mode("append").format(fmt).partitionBy("topic").save(target)
