@@ -13,12 +13,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Every step keeps the components and moves edges towards their smallest
     nodes, until each component is a star; the number of steps grows with the
-    logarithm of the longest path.  Only counts reach the driver.
+    logarithm of the longest path, and stars need none.  Only counts reach the driver.
     """
     checkpoint_dir(edges.sparkSession)
     edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct().checkpoint()
-    state = None
-    while True:
+    while _unfinished(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         smallest = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
         # Large star: every larger neighbour of a node moves to the smallest one around it.
@@ -30,9 +29,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             joined.filter("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
             .unionByName(smallest.select("a", F.col("m").alias("b"))).distinct().checkpoint()
         )
-        now = tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-        if now == state:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
-            )
-        state = now
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
+        edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+    )
+
+
+def _unfinished(edges: DataFrame) -> int:
+    """How many nodes have a smaller neighbour and yet another one; none in stars around the smallest nodes."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("larger"), F.count(F.lit(1)).alias("n")).filter("larger > 0 and n > 1").count()

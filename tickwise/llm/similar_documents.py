@@ -176,11 +176,9 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         more = _linked(_drawn_pairs(_mixed_tokens(shared, docs), draw), sets, texts, percent)
         if more.isEmpty():
             break
-        links = links.unionByName(more)
-        docs = _placed(in_group, links)
+        docs = _placed(in_group, _stars(docs).unionByName(more))
     rest = _unlinked_pairs(_mixed_tokens(shared, docs), docs, percent)
-    links = links.unionByName(_linked(rest, sets, texts, percent))
-    found = connected_components(links)
+    found = connected_components(_stars(docs).unionByName(_linked(rest, sets, texts, percent)))
     return (
         described.select("doc_id", F.col("n").alias("n_shingles")).join(members, "doc_id", "left")
         .join(found, F.col("first") == F.col("node"), "left")
@@ -196,6 +194,11 @@ def _placed(in_group: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _stars(docs: DataFrame) -> DataFrame:
+    """The components found so far, as a link from each document to the smallest of its component."""
+    return docs.filter("doc_id <> component").select(F.col("component").alias("a"), F.col("doc_id").alias("b"))
+
+
 def _mixed_tokens(shared: DataFrame, docs: DataFrame) -> DataFrame:
     """The shared shingles whose groups are not all in one component, with the components of each group."""
     groups = docs.groupBy("g").agg(F.min("component").alias("low"), F.max("component").alias("high"))
