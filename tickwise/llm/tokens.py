@@ -22,7 +22,7 @@ _LOADED: dict[str, WordEncoder] = {}
 class WordEncoder:
     """Token ids of whole texts by a ``tokenizers`` vocabulary file."""
 
-    def __init__(self, path: str, most_words: int = 500_000):
+    def __init__(self, path: str, most_words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -33,8 +33,8 @@ class WordEncoder:
         self.pieces: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> Iterable[bytes]:
-        for i in range(0, len(texts), 10_000):
-            for found in self.tokenizer.encode_batch_fast(texts[i : i + 10_000], add_special_tokens=False):
+        for i in range(0, len(texts), 1000):
+            for found in self.tokenizer.encode_batch_fast(texts[i : i + 1000], add_special_tokens=False):
                 yield array("I", found.ids).tobytes()
 
     @staticmethod
