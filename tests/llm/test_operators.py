@@ -20,6 +20,7 @@ from tickwise.llm.line_rules import clean_lines
 from tickwise.llm.repeated_passages import PERIOD, difference_cover, remove_repeated_passages
 from tickwise.llm.shards import shard_documents
 from tickwise.llm.similar_documents import similar_documents
+from tickwise.llm.tokens import encoder
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, content string, n int, size string"
 VOCABULARY = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -230,3 +231,19 @@ def test_packing(docs, empty):
             end += length
         assert end <= size
     assert packing.pack_documents(empty, VOCABULARY, end_id=1).count() == 0
+
+
+@needs_vocabulary
+def test_token_ids_equal_those_of_the_vocabulary_library():
+    from tokenizers import Tokenizer
+
+    rng = random.Random(4)
+    kinds = [lambda: rng.randrange(32, 127), lambda: rng.randrange(0xD800), lambda: rng.choice([9, 10, 13, 32, 39, 0x85, 0xA0, 0x2028])]
+    odd = ["".join(chr(rng.choice(kinds)()) for _ in range(rng.randrange(15))) for _ in range(3000)]
+    odd += [*texts(), "<|endoftext|> x", " " * 2_000_000 + "a", "ab" * 5000]
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = os.path.join(os.path.dirname(VOCABULARY), name)
+        plain = Tokenizer.from_file(path)
+        plain.encode_special_tokens = True
+        for text, ids in zip(odd, encoder(path).encode(odd), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, (name, text)

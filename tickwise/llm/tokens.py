@@ -1,6 +1,8 @@
-"""Whole texts to token ids, encoding each distinct word once.
+"""Whole texts to token ids.
 
-The vocabularies' patterns never join characters across a space or newline
+Plain byte-level vocabularies are encoded by ``tiktoken``, which gives the same
+ids as ``tokenizers`` in a fraction of the time.  For all others each distinct
+word is encoded once: their patterns never join characters across a space or newline
 between two visible ones, nor a letter and the full stop or comma after it.
 A text's ids are therefore those of its words, one after another, each word
 with the space before it.  A worker keeps the ids of the words that it has
@@ -10,24 +12,74 @@ in ``bytes``, so a text's ids are one ``join``.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from array import array
 from collections.abc import Iterable
+from functools import cache
 
 ID_BYTES = 4
 
-_LOADED: dict[str, WordEncoder] = {}
+# How byte-level vocabularies split a text before merging.
+BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# White space of this length exhausts the backtracking of ``tiktoken``'s pattern search.
+LONG_GAP = re.compile(r"\s{100000}")
+
+_LOADED: dict[str, ByteEncoder | WordEncoder] = {}
+
+
+@cache
+def load_tokenizer(path: str):
+    """A vocabulary file in the ``tokenizers`` library."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+    return tokenizer
+
+
+class ByteEncoder:
+    """Token ids of whole texts by a byte-level vocabulary file without normalisation."""
+
+    def __init__(self, path: str, vocabulary: dict):
+        import tiktoken
+
+        self.path = path
+
+        # The file writes visible Latin-1 characters as themselves and all other bytes, in order, from U+0100 on.
+        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        others = [b for b in range(256) if b not in visible]
+        byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+        special = {t["content"] for t in vocabulary["added_tokens"]}
+        ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary["model"]["vocab"].items() if t not in special}
+        self.encoding = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    @staticmethod
+    def reads(vocabulary: dict) -> bool:
+        split, model = vocabulary["pre_tokenizer"] or {}, vocabulary["model"]
+        return (
+            vocabulary["normalizer"] is None and model["type"] == "BPE"
+            and (split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) == ("ByteLevel", True, False)
+            and not any(model.get(k) for k in ("dropout", "end_of_word_suffix", "continuing_subword_prefix", "ignore_merges"))
+        )
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; a null text has none."""
+        ids = (self._with_long_gap(t) if t and LONG_GAP.search(t) else self.encoding.encode_ordinary(t or "") for t in texts)
+        return [array("I", i).tobytes() for i in ids]
+
+    def _with_long_gap(self, text: str) -> list[int]:
+        return load_tokenizer(self.path).encode(text, add_special_tokens=False).ids
 
 
 class WordEncoder:
     """Token ids of whole texts by a ``tokenizers`` vocabulary file."""
 
     def __init__(self, path: str, most_words: int = 300_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.tokenizer = load_tokenizer(path)
         self.most_words = most_words
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -81,8 +133,10 @@ class WordEncoder:
         return [first + b"".join(map(look_up, s[1:])) for first, s in zip(firsts, split, strict=True)]
 
 
-def encoder(path: str) -> WordEncoder:
+def encoder(path: str) -> ByteEncoder | WordEncoder:
     """The worker's encoder for a vocabulary file, loaded once."""
     if path not in _LOADED:
-        _LOADED[path] = WordEncoder(path)
+        with open(path, encoding="utf-8") as file:
+            vocabulary = json.load(file)
+        _LOADED[path] = ByteEncoder(path, vocabulary) if ByteEncoder.reads(vocabulary) else WordEncoder(path)
     return _LOADED[path]
