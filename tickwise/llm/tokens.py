@@ -19,6 +19,8 @@ from array import array
 from collections.abc import Iterable
 from functools import cache
 
+import numpy as np
+
 ID_BYTES = 4
 
 # How byte-level vocabularies split a text before merging.
@@ -78,8 +80,12 @@ class ByteEncoder:
 class WordEncoder:
     """Token ids of whole texts by a ``tokenizers`` vocabulary file."""
 
-    def __init__(self, path: str, most_words: int = 300_000):
+    def __init__(self, path: str, most_words: int = 600_000):
         self.tokenizer = load_tokenizer(path)
+        # Which ids end a word, in vocabularies that mark it.
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.ends = np.zeros(self.tokenizer.get_vocab_size() if suffix else 0, bool)
+        self.ends[[i for t, i in self.tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]] = True
         self.most_words = most_words
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
@@ -89,6 +95,16 @@ class WordEncoder:
             for found in self.tokenizer.encode_batch_fast(texts[i : i + 1000], add_special_tokens=False):
                 yield array("I", found.ids).tobytes()
 
+    def _encode_letters(self, parts: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Parts that are letters after their white space, many in one text, cut again where words end."""
+        groups = [parts[i : i + 64] for i in range(0, len(parts), 64)]
+        for group, ids in zip(groups, self._encode(["".join(g) for g in groups]), strict=True):
+            cuts = ((np.flatnonzero(self.ends[np.frombuffer(ids, np.uint32)]) + 1) * ID_BYTES).tolist()
+            if len(cuts) == len(group):
+                yield from zip(group, (ids[a:b] for a, b in zip([0, *cuts], cuts)))
+            else:  # a letter that the vocabulary takes for several words
+                yield from zip(group, self._encode(group), strict=True)
+
     @staticmethod
     def _parts(word: str) -> list[str]:
         """A word, with the space before it, cut where no token can reach across."""
@@ -111,8 +127,11 @@ class WordEncoder:
         if len(self.words) + len(words) > self.most_words:
             self.words, self.pieces = {}, {}
         parts = {w: self._parts(w) for w in words}
-        new = list({p for found in parts.values() for p in found} - self.pieces.keys())
-        self.pieces.update(zip(new, self._encode(new), strict=True))
+        new = {p for found in parts.values() for p in found} - self.pieces.keys()
+        letters = [p for p in new if p[1:].isalpha()] if len(self.ends) else []
+        self.pieces.update(self._encode_letters(letters))
+        others = list(new.difference(letters))
+        self.pieces.update(zip(others, self._encode(others), strict=True))
         ids = self.pieces
         self.words.update((w, ids[p[0]] if len(p) == 1 else b"".join([ids[x] for x in p])) for w, p in parts.items())
 
