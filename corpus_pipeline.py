@@ -31,8 +31,12 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_equals(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of the documents with the same text."""
-    return _without(docs, exact_copies(docs).filter("not kept"))
+    """Keep one of the documents with the same text, and one of the rows that repeat a document."""
+    found = exact_copies(docs).checkpoint()
+    kept = _without(docs, found.filter("not kept"))
+    if found.filter("kept").groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return kept
+    return kept.dropDuplicates(["doc_id"])
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -247,3 +247,28 @@ def test_token_ids_equal_those_of_the_vocabulary_library():
         plain.encode_special_tokens = True
         for text, ids in zip(odd, encoder(path).encode(odd), strict=True):
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids, (name, text)
+
+
+def test_rows_that_repeat_or_have_no_id(spark):
+    long, other = words(50, 150), words(51, 150)
+    rows = [(1, long), (1, long), (1, long), (2, long + " end"), (3, other), (None, other), (None, None), (4, ""), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    by_id = sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in similar_documents(docs).collect())
+    assert by_id == [(0, 0), (0, 0), (1, 1), (1, 1), (1, 1), (2, 1), (3, 3), (4, 4), (4, 4)]
+    left = sorted((r["doc_id"] or 0, r["n_bytes"] - r["n_removed"]) for r in remove_repeated_passages(docs).collect())
+    assert left == [(0, 0), (0, 0), (1, 0), (1, 0), (1, 0), (2, 4), (3, 0), (4, 0), (4, 0)]
+    assert exact_copies(docs).count() == len(rows)
+    assert shard_documents(docs, shards=2, metadata=()).count() == len(rows)
+    assert clean_lines(docs).count() == len(rows)
+
+
+@needs_vocabulary
+def test_pipeline_on_odd_rows(spark, scratch_dir):
+    import corpus_pipeline
+
+    long = words(60, 100)
+    rows = [(1, long), (1, long), (2, long), (3, long + " end"), (4, None), (5, ""), (6, words(61, 80)), (7, "12 34")]
+    docs = spark.createDataFrame([(i, t, "en", None) for i, t in rows], "doc_id bigint, text string, lang string, source string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch_dir)
+    assert {r["doc_id"] for r in packed.collect()} == {1, 6}

@@ -119,10 +119,11 @@ def draw_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
     """The documents of the mix, with all their columns: one row per epoch, none where nothing is taken.
 
     Where a budget runs out inside a document, that copy has its first words
-    only, with one space between them.  Ids are taken to be unique.
+    only, with one space between them.  Rows that repeat an id are drawn alike;
+    rows without an id are not drawn.
     """
     mix = mix_sources(docs, id_col=id_col, text_col=text_col, **options).filter("taken > 0")
-    mix = mix.select(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("taken").alias("_taken"))
+    mix = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
     copies = docs.join(mix, F.col(id_col) == F.col("_id")).withColumn(
         "_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr("(_taken - 1) div _size")))
     )

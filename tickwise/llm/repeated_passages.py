@@ -208,17 +208,29 @@ def remove_repeated_passages(
     documents, and all are judged on the input.  ``length`` must be at least
     ``PERIOD``.  Returns one row per document: ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` and, on
-    request, ``kept_text`` as bytes, since a cut may part a character.  Ids are
-    taken to be unique and not null.  Other columns are ignored.
+    request, ``kept_text`` as bytes, since a cut may part a character.  Repeated
+    rows count as documents of their own, so all that they share goes, and an id
+    may be null.  Other columns are ignored.
     """
     if length < PERIOD:
         raise ValueError(f"length must be at least {PERIOD}")
-    spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    work = f"{checkpoint_dir(spark).rstrip('/')}/passages-{uuid.uuid4().hex}"
     texts = docs.select(
         F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text")
     )
+    if texts.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        out = _without_repeats(texts, length)
+    else:  # Name rows by id and text; equal rows have equal results.
+        named = texts.withColumn("name", F.xxhash64("doc_id", "text"))
+        found = _without_repeats(named.select(F.col("name").alias("doc_id"), "text"), length).withColumnRenamed("doc_id", "name")
+        out = named.select("doc_id", "name").join(found.dropDuplicates(["name"]), "name").drop("name")
+    return out if with_text else out.drop("kept_text")
+
+
+def _without_repeats(texts: DataFrame, length: int) -> DataFrame:
+    """The texts (``doc_id``, not null, and ``text`` as bytes) without their repeated passages."""
+    spark = texts.sparkSession
+    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    work = f"{checkpoint_dir(spark).rstrip('/')}/passages-{uuid.uuid4().hex}"
     blob = "bucket int, entries binary"
     marks = _sorted_buckets(texts.mapInArrow(_cover_suffixes(length, buckets), blob))
     texts.join(marks, "doc_id", "left").write.option("compression", "zstd").parquet(work)
@@ -234,5 +246,4 @@ def remove_repeated_passages(
     cut = found.join(more, "doc_id", "left").mapInArrow(
         _removals(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text binary"
     )
-    out = clean.unionByName(cut)
-    return out if with_text else out.drop("kept_text")
+    return clean.unionByName(cut)

@@ -143,14 +143,15 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     distinct 5-word shingles, A-Z in lower case.  A document of fewer words has
     all of them as one shingle; one without words has none and is linked with
     nothing.  Returns one row per document: ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest id that links reach from it.  Ids are taken
-    to be unique and not null.  Other columns are ignored.
-    """
+XX    """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     frequencies = spark.sparkContext.broadcast(shingle_frequencies(texts.select("text")))
-    described = texts.mapInArrow(_describe(frequencies, percent), _SETS).checkpoint()
+    every = texts.mapInArrow(_describe(frequencies, percent), _SETS).checkpoint()
+    described = every.filter("doc_id is not null")
+    if not described.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        described, texts = described.dropDuplicates(["doc_id"]), texts.dropDuplicates(["doc_id"])
 
     # Equal sets are linked without comparing; one of each goes on.
     equal = described.filter("n > 0").groupBy("whole").agg(F.min("doc_id").alias("first"))
@@ -180,7 +181,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     rest = _unlinked_pairs(_mixed_tokens(shared, docs), docs, percent)
     found = connected_components(_stars(docs).unionByName(_linked(rest, sets, texts, percent)))
     return (
-        described.select("doc_id", F.col("n").alias("n_shingles")).join(members, "doc_id", "left")
+        every.select("doc_id", F.col("n").alias("n_shingles")).join(members, "doc_id", "left")
         .join(found, F.col("first") == F.col("node"), "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id"))
     )
