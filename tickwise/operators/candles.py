@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions import as_decimal, as_long, token
 from tickwise.functions.text import with_columns_once, with_tokens
+from tickwise.operators.rejects import accepted
 
 CANDLE_FIELDS = ["channel_id", "mts", "open", "close", "high", "low", "volume"]
 PRICE_FIELDS = ["open", "close", "high", "low", "volume"]
@@ -47,9 +48,30 @@ def candle_fields(records: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
-def parse_candles(records: DataFrame, text: str = "text") -> DataFrame:
-    """Accepted candle records with typed fields."""
-    return candle_fields(records, text).where(F.col("reason").isNull())
+def parse_candles(records: DataFrame, text: str = "text", on_error: str = "reject") -> DataFrame:
+    """Accepted candle records with typed fields; ``on_error="fail"`` stops at a bad record."""
+    return accepted(candle_fields(records, text), on_error)
+
+
+def snapshot_candles(gated: DataFrame) -> DataFrame:
+    """The typed candles of the history snapshot that opens each capture.
+
+    Token 0 of the seed frame is the channel; every six tokens after it are one
+    candle, numbered from 1 by ``position``.  Candles with a bad number and an
+    incomplete last one give no row but keep their position.
+    """
+    seeds = with_tokens(gated.where(F.col("kind") == "seed").select("capture_id", "feed", "seq", "line"), "line")
+    count = F.floor((F.size("tokens") - 1) / 6).cast("int")
+    pieces = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.slice("tokens", i * 6 + 2, 6))
+    candles = seeds.where(F.size("tokens") > 6).select(
+        "capture_id", "feed", "seq", token("tokens", 0).alias("_channel"), F.posexplode(pieces).alias("_place", "_cells")
+    )
+    typed = {"channel_id": as_long("_channel"), "mts": as_long(token("_cells", 0))}
+    typed |= {name: as_decimal(token("_cells", i)) for i, name in enumerate(PRICE_FIELDS, start=1)}
+    return (
+        with_columns_once(candles, typed).dropna(subset=list(typed))
+        .select("capture_id", "feed", "seq", (F.col("_place") + 1).cast("bigint").alias("position"), *typed)
+    )
 
 
 def candle_quarantine(records: DataFrame, text: str = "text") -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions import as_double_or_special, as_long, java_double_text, token
 from tickwise.functions.text import with_columns_once, with_tokens
+from tickwise.operators.rejects import accepted
 
 EMPTY, TOO_SHORT, BAD_NUMBER = "empty", "too_short", "bad_number"
 
@@ -36,6 +37,11 @@ def indicator_fields(records: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def parse_indicators(records: DataFrame, text: str = "text", on_error: str = "reject") -> DataFrame:
+    """Accepted indicator records; ``on_error="fail"`` stops at a bad record."""
+    return accepted(indicator_fields(records, text), on_error)
+
+
 def indicator_latest(parsed: DataFrame) -> DataFrame:
     """The current value per (topic, partition, indicator, mts): the line with
     the largest offset wins.  Labels are compared upper-cased."""

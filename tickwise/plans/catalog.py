@@ -20,6 +20,7 @@ from tickwise.operators import archive as ar
 from tickwise.operators import candles as cd
 from tickwise.operators import frames as fr
 from tickwise.operators import indicators as ind
+from tickwise.operators import rejects
 from tickwise.operators import topics as tp
 from tickwise.operators import windows as wn
 from tickwise.plans import archive as arch
@@ -103,6 +104,11 @@ def latest_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return fr.latest_revisions(_gated(spark, folder)).select("capture_id", "mts", "seq", "line")
 
 
+def snapshot_candles(spark: SparkSession, folder: str) -> DataFrame:
+    """The history candles with which each capture opens."""
+    return cd.snapshot_candles(_gated(spark, folder))
+
+
 def number_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Feed-wide frame numbers in arrival order over all captures."""
     frames = _frames(spark, folder).select("feed", "capture_id", "seq", "arrival_ms")
@@ -347,6 +353,12 @@ def indicator_drift(spark: SparkSession, folder: str) -> DataFrame:
     return ind.indicator_drift(published, recomputed)
 
 
+def strict_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Where a reader of either topic stops that does not accept bad records."""
+    candles = rejects.stopping_points(cd.candle_fields(_candle_records(spark, folder)))
+    return candles.unionByName(rejects.stopping_points(ind.indicator_fields(_indicator_records(spark, folder))))
+
+
 # ---------------------------------------------------------------- archives
 
 def assign_row_keys(spark: SparkSession, folder: str) -> DataFrame:
