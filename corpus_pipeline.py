@@ -25,8 +25,15 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
-    found = identify_languages(docs, train_languages(docs))
+    """Drop documents in which no language can be recognised.
+
+    Languages are learned from the labels in ``lang``.  Without any label, only
+    texts that are null or have no letter are dropped.
+    """
+    model = train_languages(docs)
+    if not model.languages:
+        return docs.filter(docs["text"].rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return _without(docs, found.filter(found["lang_pred"] == UNKNOWN))
 
 

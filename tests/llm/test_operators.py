@@ -262,6 +262,14 @@ def test_rows_that_repeat_or_have_no_id(spark):
     assert clean_lines(docs).count() == len(rows)
 
 
+def test_documents_without_language_labels_stay(spark):
+    import corpus_pipeline
+
+    rows = [(1, "one two", None), (2, "é 12", None), (3, "12 34 !", None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
+
+
 @needs_vocabulary
 def test_pipeline_on_odd_rows(spark, scratch_dir):
     import corpus_pipeline
