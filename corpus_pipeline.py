@@ -2,6 +2,8 @@
 
 Every stage takes ``(spark, docs, folder)`` and works on all that the stage
 before it kept; its result is stored as Parquet before the next one reads it.
+The first stage numbers the rows, and the others tell them apart by that
+number, because ids may repeat or be missing.
 """
 
 from __future__ import annotations
@@ -9,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickwise.llm.exact_copies import exact_copies
 from tickwise.llm.languages import UNKNOWN, identify_languages, train_languages
@@ -16,12 +19,22 @@ from tickwise.llm.mixing import draw_mix
 from tickwise.llm.packing import pack_documents
 from tickwise.llm.queries import vocabulary
 from tickwise.llm.similar_documents import similar_documents
+from tickwise.operators.positions import dense_positions
 from tickwise.session import checkpoint_dir
 from tickwise.sources.tables import read_table
 
+ROW = "_row"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Number the rows by id, those without one last, and by text where ids are equal."""
+    others = [F.xxhash64(F.col(c).cast("string")) for c in ("text", "source", "lang")]
+    return dense_positions(docs, [F.col("doc_id").asc_nulls_last(), *others], out=ROW)
+
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """The documents whose row number is not among the ``doc_id`` of an operator's result."""
+    return docs.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,30 +43,27 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     Languages are learned from the labels in ``lang``.  Without any label, only
     texts that are null or have no letter are dropped.
     """
+    docs = _numbered(docs)
     model = train_languages(docs)
     if not model.languages:
         return docs.filter(docs["text"].rlike(r"\p{L}"))
-    found = identify_languages(docs, model)
+    found = identify_languages(docs, model, id_col=ROW)
     return _without(docs, found.filter(found["lang_pred"] == UNKNOWN))
 
 
 def one_of_equals(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of the documents with the same text, and one of the rows that repeat a document."""
-    found = exact_copies(docs).checkpoint()
-    kept = _without(docs, found.filter("not kept"))
-    if found.filter("kept").groupBy("doc_id").count().filter("count > 1").isEmpty():
-        return kept
-    return kept.dropDuplicates(["doc_id"])
+    """Keep one of the documents with the same text."""
+    return _without(docs, exact_copies(docs, id_col=ROW).filter("not kept"))
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies."""
-    return _without(docs, similar_documents(docs).filter("doc_id <> component_id"))
+    return _without(docs, similar_documents(docs, id_col=ROW).filter("doc_id <> component_id"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Mix the sources by weight; some documents come repeatedly, others not at all."""
-    return draw_mix(docs)
+    return draw_mix(docs.drop(ROW))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -265,8 +265,8 @@ def test_rows_that_repeat_or_have_no_id(spark):
 def test_documents_without_language_labels_stay(spark):
     import corpus_pipeline
 
-    rows = [(1, "one two", None), (2, "é 12", None), (3, "12 34 !", None), (4, "", None), (5, None, None)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    rows = [(1, "one two"), (2, "é 12"), (3, "12 34 !"), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(*r, None, None) for r in rows], "doc_id bigint, text string, lang string, source string")
     assert {r["doc_id"] for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 2}
 
 
@@ -280,3 +280,16 @@ def test_pipeline_on_odd_rows(spark, scratch_dir):
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     packed = corpus_pipeline.run(spark, scratch_dir)
     assert {r["doc_id"] for r in packed.collect()} == {1, 6}
+
+
+def test_stages_keep_different_texts_without_ids_of_their_own(spark):
+    import corpus_pipeline
+
+    different = [words(s, 60) for s in range(70, 76)]
+    ids = [1, 1, None, None, 2, 2]
+    rows = [*zip(ids, different, strict=True), (1, different[0]), (None, different[2]), (3, different[4]), (2, "12"), (None, different[5] + " end")]
+    docs = spark.createDataFrame([(i, t, "en", "a") for i, t in rows], "doc_id bigint, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        docs = stage(spark, docs, "").checkpoint()
+    assert sorted((r["text"], r["doc_id"]) for r in docs.collect() if r["doc_id"]) == sorted((t, i) for i, t in zip(ids, different, strict=True) if i)
+    assert {r["text"] for r in docs.collect()} == set(different)

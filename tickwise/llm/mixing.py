@@ -63,6 +63,7 @@ def mix_sources(
     source_col: str = "source",
     seed: int = 17,
     range_rows: int = 2000,
+    with_rows: bool = False,
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
@@ -71,14 +72,14 @@ def mix_sources(
     (repeats counted).  The document at which a budget runs out gives only its
     first words, so sources meet their targets to the word.  Null sources form
     one source, null texts have no words, documents without words are never
-    taken.  The same rows and ``seed`` give the same mix.  Other columns are
-    ignored; an empty table gives no rows.
+    taken.  The same rows and ``seed`` give the same mix.  ``with_rows`` adds the
+    whole input row as ``row``; an empty table gives no rows.
     """
     text = F.col(text_col)
     drawn = (F.shiftright(F.xxhash64(F.col(id_col), text, F.lit(seed)), 11) + F.lit(2**52 + 0.5)) / F.lit(2.0**53)
     rows = docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), word_count(text).alias("size"),
-        text_weight(text).alias("weight"), drawn.alias("drawn"),
+        text_weight(text).alias("weight"), drawn.alias("drawn"), *[F.struct(*docs.columns).alias("row")] * with_rows,
     )
     rows = rows.withColumn("key", -F.log("drawn") / F.col("weight")).drop("drawn")
     totals = rows.groupBy("source").agg(
@@ -111,7 +112,8 @@ def mix_sources(
     left = F.col("open") - F.coalesce(F.sum("size").over(earlier), F.lit(0))
     part = F.when(inside, F.greatest(F.least(left, F.col("size")), F.lit(0))).when(F.col("range") < F.col("last_range"), F.col("size")).otherwise(0)
     return placed.withColumn("part", part).select(
-        "doc_id", "size", "source", "source_size", "target", (F.col("epochs") * F.col("size") + F.col("part")).cast("bigint").alias("taken")
+        "doc_id", "size", "source", "source_size", "target", (F.col("epochs") * F.col("size") + F.col("part")).cast("bigint").alias("taken"),
+        *["row"] * with_rows,
     )
 
 
@@ -119,12 +121,11 @@ def draw_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **
     """The documents of the mix, with all their columns: one row per epoch, none where nothing is taken.
 
     Where a budget runs out inside a document, that copy has its first words
-    only, with one space between them.  Rows that repeat an id are drawn alike;
-    rows without an id are not drawn.
+    only, with one space between them.  Every row is drawn by itself, also
+    where ids repeat or are missing.
     """
-    mix = mix_sources(docs, id_col=id_col, text_col=text_col, **options).filter("taken > 0")
-    mix = mix.groupBy(F.col("doc_id").alias("_id")).agg(F.max("size").alias("_size"), F.max("taken").alias("_taken"))
-    copies = docs.join(mix, F.col(id_col) == F.col("_id")).withColumn(
+    mix = mix_sources(docs, id_col=id_col, text_col=text_col, with_rows=True, **options).filter("taken > 0")
+    copies = mix.select("row.*", F.col("size").alias("_size"), F.col("taken").alias("_taken")).withColumn(
         "_copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr("(_taken - 1) div _size")))
     )
     left = F.least(F.col("_size"), F.col("_taken") - F.col("_copy") * F.col("_size"))
