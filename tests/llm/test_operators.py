@@ -293,3 +293,14 @@ def test_stages_keep_different_texts_without_ids_of_their_own(spark):
         docs = stage(spark, docs, "").checkpoint()
     assert sorted((r["text"], r["doc_id"]) for r in docs.collect() if r["doc_id"]) == sorted((t, i) for i, t in zip(ids, different, strict=True) if i)
     assert {r["text"] for r in docs.collect()} == set(different)
+
+
+def test_copies_of_a_text_teach_once(spark):
+    good = [(words(i, 40), 1, "x") for i in range(100, 110)]
+    bad = [(" | ".join(words(i, 40).split(" ")), 0, "y") for i in range(110, 120)]
+    once = spark.createDataFrame(good + bad, "text string, quality int, lang string")
+    often = spark.createDataFrame(good + bad + bad[:1] * 300, "text string, quality int, lang string")
+    assert (train_languages(once).log_probs == train_languages(often).log_probs).all()
+    a, b = (quality_model.train_quality(x, epochs=1) for x in (once, often))
+    assert (a["filters"] == b["filters"]).all()
+    assert b["outer_bias"] < a["outer_bias"]  # label 0 is more frequent among the documents

@@ -52,15 +52,16 @@ def ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def train_languages(
     docs: DataFrame, text_col: str = "text", lang_col: str = "lang", most_docs: int = 1500, seed: int = 3
 ) -> LanguageModel:
-    """Learn the languages named in ``lang_col`` from about ``most_docs`` whole documents of each.
+    """Learn the languages named in ``lang_col`` from about ``most_docs`` different whole texts of each.
 
-    The documents are drawn by a hash of their text.  Rows without a language
+    The texts are drawn by their hash.  Rows without a language
     or text are left out.  Without any row the model knows no language.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).dropna()
-    sizes = rows.groupBy("lang").agg((F.lit(float(most_docs)) / F.count(F.lit(1))).alias("share"))
+    sizes = rows.select("lang", F.xxhash64("text")).distinct().groupBy("lang").agg((F.lit(float(most_docs)) / F.count(F.lit(1))).alias("share"))
     drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    sample = rows.join(F.broadcast(sizes), "lang").filter(drawn < F.col("share")).select("lang", letters(F.col("text")).alias("text"))
+    sample = rows.join(F.broadcast(sizes), "lang").filter(drawn < F.col("share")).select("lang", "text").distinct()
+    sample = sample.select("lang", letters(F.col("text")).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -122,15 +122,21 @@ def fit(data: list[bytes], labels: np.ndarray, epochs: int, rate: float = 0.004,
 def train_quality(
     labelled: DataFrame, text_col: str = "text", label_col: str = "quality", most_docs: int = 2400, epochs: int = 8, seed: int = 11
 ) -> Weights | None:
-    """Learn quality from about ``most_docs`` whole labelled documents, half of each label where there are enough.
+    """Learn quality from about ``most_docs`` different labelled texts, half of each label where there are enough.
 
     Labels are 0 and 1; rows without label or text are left out.  The sample is
     drawn by a hash of the text.  None if there is nothing to learn from.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).dropna().filter("label in (0, 1)")
-    share = rows.groupBy("label").agg((F.lit(most_docs / 2) / F.count(F.lit(1))).alias("share"))
+    different = rows.groupBy("label", F.xxhash64("text").alias("h")).agg(F.count(F.lit(1)).alias("copies"))
+    share = different.groupBy("label").agg(
+        (F.lit(most_docs / 2) / F.count(F.lit(1))).alias("share"), (F.count(F.lit(1)) / F.sum("copies")).alias("different")
+    )
     drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    sample = rows.join(F.broadcast(share), "label").filter(drawn < F.col("share")).select("text", "label", F.least("share", F.lit(1.0)).alias("share"))
+    sample = (
+        rows.join(F.broadcast(share), "label").filter(drawn < F.col("share"))
+        .select("text", "label", (F.least("share", F.lit(1.0)) * F.col("different")).alias("share")).distinct()
+    )
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frame = pd.concat([pd.DataFrame({"text": [], "label": [], "share": []}), *frames]).sort_values(["text", "label"])
