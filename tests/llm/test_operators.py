@@ -304,3 +304,12 @@ def test_copies_of_a_text_teach_once(spark):
     a, b = (quality_model.train_quality(x, epochs=1) for x in (once, often))
     assert (a["filters"] == b["filters"]).all()
     assert b["outer_bias"] < a["outer_bias"]  # label 0 is more frequent among the documents
+
+
+def test_copies_from_different_sources_share_a_shard(spark):
+    rows = [(4 * i + k, words(200 + i, 30), f"s{k}", f"l{k % 2}") for i in range(60) for k in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+    found = defaultdict(set)
+    for r in shard_documents(docs, shards=4, tolerance=0.2).collect():
+        found[r["doc_id"] // 4].add(r["shard"])
+    assert all(len(s) == 1 for s in found.values()) and len(set.union(*found.values())) == 4

@@ -59,7 +59,7 @@ def shard_documents(
 
     The number of shards is ``shards``, or what ``target_bytes`` asks for.
     Dimensions are the log size of the text and the columns in ``metadata``,
-    placed by a hash of their value.  Returns one row per input row:
+    placed by a hash of their value; equal texts share one place in each.  Returns one row per input row:
     ``doc_id``, ``size`` (UTF-8 bytes of the text, none for null, plus 1),
     ``text_crc32``, ``shard`` (from 0) and ``slot`` (its gapless number there).
     Nulls in metadata are a value of their own, and other columns are ignored.
@@ -76,7 +76,8 @@ def shard_documents(
         F.col(id_col).alias("doc_id"), (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
         *[p.alias(f"place{k}") for k, p in enumerate(places)], F.xxhash64(text).alias("by_text"),
         F.xxhash64(F.col(id_col), F.lit(7)).alias("by_id"),
-    ).withColumn("node", F.lit(0)).checkpoint()
+    )
+    rows = _copies_together(rows, [f"place{k}" for k in range(1, len(places))]).withColumn("node", F.lit(0)).checkpoint()
     total = rows.agg(F.sum("size")).first()[0] or 0
     if target_bytes:
         shards = max(1, math.ceil(total / target_bytes))
@@ -93,6 +94,16 @@ def shard_documents(
     return dense_positions(rows, ["doc_id", "text_crc32", "size"], out="slot", within=["shard"])
 
 
+def _copies_together(rows: DataFrame, places: list[str]) -> DataFrame:
+    """Give all copies of a text the smallest of their places in each dimension."""
+    if not places:
+        return rows
+    lowest = rows.groupBy("by_text").agg(*[F.min(p).alias(f"low_{p}") for p in places], *[F.max(p).alias(f"high_{p}") for p in places])
+    apart = lowest.filter(" or ".join(f"low_{p} <> high_{p}" for p in places)).select("by_text", *[f"low_{p}" for p in places])
+    joined = rows.join(apart, "by_text", "left")
+    return joined.withColumns({p: F.coalesce(f"low_{p}", p) for p in places}).select(*rows.columns)
+
+
 def _choose_dimensions(rows: DataFrame, nodes: list[Node], count: int) -> None:
     spread = rows.groupBy("node").agg(F.sum("size").alias("weight"), *[F.stddev_pop(f"place{k}").alias(f"s{k}") for k in range(count)])
     found = {r["node"]: r for r in spread.collect()}
