@@ -313,3 +313,11 @@ def test_copies_from_different_sources_share_a_shard(spark):
     for r in shard_documents(docs, shards=4, tolerance=0.2).collect():
         found[r["doc_id"] // 4].add(r["shard"])
     assert all(len(s) == 1 for s in found.values()) and len(set.union(*found.values())) == 4
+
+
+def test_all_texts_of_an_id_are_compared(spark):
+    a, b, c = (words(s, 60) for s in (300, 301, 302))
+    rows = [(5, a), (5, b), (6, a + " end"), (2, b + " end"), (7, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = sorted((r["doc_id"] or 0, r["n_shingles"], r["component_id"]) for r in similar_documents(docs).collect())
+    assert got == [(0, 56, None), (2, 57, 2), (5, 56, 2), (5, 56, 2), (6, 57, 2), (7, 56, 7)]

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.batches import text_slices
 from tickwise.llm.components import connected_components
 from tickwise.llm.shingles import shingle_sets
+from tickwise.operators.positions import dense_positions
 from tickwise.session import checkpoint_dir
 
 FREQUENCY_BITS = 20  # shingles are counted in this many hash ranges, in blocks of 2**16
@@ -142,16 +143,19 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     The similarity of two documents is the Jaccard index of their sets of
     distinct 5-word shingles, A-Z in lower case.  A document of fewer words has
     all of them as one shingle; one without words has none and is linked with
-    nothing.  Returns one row per document: ``doc_id``, ``n_shingles`` and
-XX    """
+    nothing.  Returns one row per input row: ``doc_id``, ``n_shingles`` and
+    ``component_id``, the smallest id of its group.  Rows that share an id are
+    in one group, with all that is linked with any of their texts.  Rows
+    without an id are linked with nothing and have no ``component_id``.
+    """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    if not texts.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return _merged_by_id(texts, percent)
     frequencies = spark.sparkContext.broadcast(shingle_frequencies(texts.select("text")))
     every = texts.mapInArrow(_describe(frequencies, percent), _SETS).checkpoint()
     described = every.filter("doc_id is not null")
-    if not described.groupBy("doc_id").count().filter("count > 1").isEmpty():
-        described, texts = described.dropDuplicates(["doc_id"]), texts.dropDuplicates(["doc_id"])
 
     # Equal sets are linked without comparing; one of each goes on.
     equal = described.filter("n > 0").groupBy("whole").agg(F.min("doc_id").alias("first"))
@@ -187,6 +191,23 @@ XX    """
     )
 
 
+def _merged_by_id(texts: DataFrame, percent: int) -> DataFrame:
+    """The groups of a table in which ids repeat: every row is compared, then groups that share an id are merged."""
+    rows = dense_positions(texts, [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")], out="row")
+    rows = rows.withColumn("row", F.when(F.col("doc_id").isNotNull(), F.col("row")))
+    found = similar_documents(rows, "row", "text", percent).select(F.col("doc_id").alias("row"), "n_shingles", F.col("component_id").alias("c"))
+    ids = rows.select("row", "doc_id").filter("row is not null")
+    placed = found.join(ids, "row", "left").select("doc_id", "n_shingles", "c").checkpoint()
+    first = placed.groupBy("doc_id").agg(F.min("c").alias("a"))
+    merged = connected_components(placed.join(first, "doc_id").filter("a <> c").select("a", F.col("c").alias("b")).distinct())
+    # Rows are numbered in the order of ids, so the first row of a group has its smallest id.
+    smallest = ids.select("row", F.col("doc_id").alias("component_id"))
+    return (
+        placed.join(merged, F.col("c") == F.col("node"), "left").withColumn("row", F.coalesce("component", "c"))
+        .join(smallest, "row", "left").select("doc_id", "n_shingles", "component_id")
+    )
+
+
 def _placed(in_group: DataFrame, links: DataFrame) -> DataFrame:
     """Every document with its group and the component that the links so far give it."""
     return (
