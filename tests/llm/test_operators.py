@@ -315,6 +315,13 @@ def test_copies_from_different_sources_share_a_shard(spark):
     assert all(len(s) == 1 for s in found.values()) and len(set.union(*found.values())) == 4
 
 
+def test_boilerplate_counts_by_whole_words_and_share(spark):
+    long = "The river was high that spring, and nobody crossed it before May. " * 3 + "A note said click here, and nobody did."
+    lines = ["They put every design in a drawer.", long, "Please sign in to read this page.", "All rights reserved."]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id bigint, text string")
+    assert clean_lines(docs).first()["clean_text"].split("\n") == lines[:2]
+
+
 def test_all_texts_of_an_id_are_compared(spark):
     a, b, c = (words(s, 60) for s in (300, 301, 302))
     rows = [(5, a), (5, b), (6, a + " end"), (2, b + " end"), (7, c), (None, c)]

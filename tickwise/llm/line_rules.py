@@ -22,6 +22,8 @@ BOILERPLATE = (
     "javascript", "cookie policy", "privacy policy", "terms of use", "terms of service",
     "all rights reserved", "lorem ipsum", "click here", "sign in", "subscribe now",
 )
+BOILERPLATE_WORDS = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}])"
+BOILERPLATE_PERCENT = 10  # of a line's characters; a sentence may mention a phrase in passing
 #: Marks that fill menus, shouting and symbol soup; prose has fewer than one in ``MARK_SPACING`` characters.
 NOT_MARKS = r"[^#*$%&|<>!»•]+"
 MARK_SPACING = 25
@@ -55,10 +57,13 @@ def repeated_words(windows: str, width: int) -> Column:
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line is prose: few marks, no boilerplate, and either a sentence's end or four words."""
+    """Whether a line is prose: few marks, little boilerplate, and either a sentence's end or four words."""
     marks = F.length(F.regexp_replace(line, NOT_MARKS, ""))
     lower = F.lower(line)
-    boilerplate = reduce(Column.__or__, [F.contains(lower, F.lit(p)) for p in BOILERPLATE])
+    # Few lines have a phrase at all, so only those are searched for whole words.
+    found = reduce(Column.__or__, [F.contains(lower, F.lit(p)) for p in BOILERPLATE])
+    rest = F.length(F.regexp_replace(lower, BOILERPLATE_WORDS, ""))
+    boilerplate = found & (rest * 100 <= F.length(lower) * (100 - BOILERPLATE_PERCENT))
     return (marks * MARK_SPACING <= F.length(line) + MARK_SPACING) & ~boilerplate & (line.rlike(SENTENCE_END) | line.rlike(FOUR_WORDS))
 
 
