@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import (
+    byte_pairs,
     exact_copies,
     languages,
     line_rules,
@@ -97,3 +98,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix of the sources by weights 5, 2 and 1 takes."""
     return mixing.mix_sources(read_table(spark, folder, "documents")).drop("source")
+
+
+def byte_pair_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as byte-level BPE ids and back, digested."""
+    pairs = byte_pairs.BytePairs.read(vocabulary("byte_bpe_multi_50k.tiktoken"))
+    found = byte_pairs.decode_ids(byte_pairs.encode_texts(read_table(spark, folder, "documents"), pairs), pairs)
+    return found.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
