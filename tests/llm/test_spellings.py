@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from tickwise.llm.spellings import spelling_variants, word_counts
+from tickwise.llm.spellings import letter_runs, spelling_variants, word_counts
 
 SCHEMA = "word string, n bigint, m string, near string"
 
@@ -61,7 +61,7 @@ def test_repeated_words_count_together_and_no_words_give_none(spark):
 
 def test_word_counts(spark):
     texts = [None, "", "Straßen STRAßEN straßenÉX straßenéx", "abcdefg1abcdefg_ABCDEFG abcdef", "Éclairs éclairs éclairs"]
-    docs = spark.createDataFrame([(t, 1) for t in texts], "text string, n int")
+    docs = spark.createDataFrame([(t, "x") for t in texts], "text string, word string")
     runs = [re.sub("[A-Z]", lambda m: m[0].lower(), r) for t in texts if t for r in re.findall("[A-Za-zÀ-ÿ]+", t)]
     want = {(w, n) for w, n in Counter(runs).items() if len(w) >= 7 and n >= 2}
-    assert {tuple(r) for r in word_counts(docs).collect()} == want
+    assert {tuple(r) for r in word_counts(letter_runs(docs)).collect()} == want

@@ -29,16 +29,20 @@ _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _NEAR = "word string, n_near bigint, near_n bigint, near string"
 
 
-def word_counts(docs: DataFrame, text_col: str = "text", shortest: int = 7, least: int = 2) -> DataFrame:
-    """How often each word occurs in all texts: ``word`` and ``n``.
+def letter_runs(docs: DataFrame, text_col: str = "text", shortest: int = 1) -> DataFrame:
+    """Every whole run of at least ``shortest`` Latin letters (A to Z and U+00C0 to U+00FF) as a ``word``, beside the other columns.
 
-    Words are whole runs of Latin letters (A to Z and U+00C0 to U+00FF), of which
-    only A to Z are lower-cased.  Those of fewer than ``shortest`` letters or
-    ``least`` occurrences are left out.  Null texts have no words.
+    Only A to Z are lower-cased.  Null texts have no words.
     """
-    found = docs.select(F.explode(F.regexp_extract_all(F.col(text_col), F.lit(f"([A-Za-zÀ-ÿ]{{{shortest},}})"), F.lit(1))).alias("run"))
-    lower = F.when(F.col("run") == F.lower("run"), F.col("run")).otherwise(F.translate("run", _UPPER, _LOWER))
-    return found.groupBy(lower.alias("word")).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    runs = F.regexp_extract_all(F.col(text_col), F.lit(f"([A-Za-zÀ-ÿ]{{{shortest},}})"), F.lit(1))
+    found = docs.select(*(c for c in docs.columns if c not in (text_col, "word")), F.explode(runs).alias("word"))
+    return found.withColumn("word", F.when(F.col("word") == F.lower("word"), F.col("word")).otherwise(F.translate("word", _UPPER, _LOWER)))
+
+
+def word_counts(words: DataFrame, shortest: int = 7, least: int = 2) -> DataFrame:
+    """How often each ``word`` of at least ``shortest`` letters occurs: ``word`` and ``n``, from ``least`` occurrences on."""
+    long = words.filter(F.length("word") >= shortest)
+    return long.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
 
 
 def _blocks(rows: DataFrame) -> DataFrame:
