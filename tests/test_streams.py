@@ -77,3 +77,34 @@ def test_event_time_stream_windows_are_batch_windows(spark, small_folder):
         assert key in batch
         assert r.records <= batch[key][1]
     assert Counter(tuple(r[c] for c in cols) for r in stream).most_common(1)[0][1] == 1
+
+
+def test_frame_streams_equal_batch_after_a_restart(spark, small_folder):
+    numbered = ["feed", "capture_id", "seq", "feed_seq"]
+    assert _rows(catalog.number_frames_stream(spark, small_folder), numbered) == _rows(catalog.number_frames(spark, small_folder), numbered)
+    dropped = ["capture_id", "seq", "mts", "hwm", "status"]
+    assert _rows(catalog.suppressed_frames_stream(spark, small_folder), dropped) == _rows(catalog.suppressed_frames(spark, small_folder), dropped)
+    frames = ["capture_id", "feed", "seq", "arrival_ms", "frame"]
+    assert _rows(catalog.limit_by_time_stream(spark, small_folder), frames) == _rows(catalog.limit_by_time(spark, small_folder), frames)
+
+
+def test_late_copies_give_no_second_row(spark, scratch_dir):
+    """Each slice repeats all frames of the slices before it."""
+    from tickwise import schemas
+    from tickwise.sources.frames import read_frames_stream
+    from tickwise.streaming import jobs
+
+    def update(seq, minute):
+        return (1, "trade:1m:tAUSD", seq, seq * 400_000, f"[7,[{minute * 60_000},1,1,1,1,1]]")
+
+    rows = [(1, "trade:1m:tAUSD", 1, 400_000, None), update(3, 1), update(4, 2), update(5, 2), update(6, 1), (2, "trade:1m:tAUSD", 1, 2_400_000, "")]
+    builds = {"number": jobs.number_frames_stream, "suppressed": jobs.suppressed_frames_stream, "limit": jobs.limit_by_time_stream}
+    for k in (2, 4, 6):
+        spark.createDataFrame(rows[:k], schemas.FRAMES).coalesce(1).write.parquet(f"{scratch_dir}/in/{k}")
+        for name, build in builds.items():
+            stream = read_frames_stream(spark, f"{scratch_dir}/in/*/*.parquet")
+            jobs.start_file_sink(build(stream), f"{scratch_dir}/{name}", f"{scratch_dir}/state-{name}").awaitTermination()
+    found = {name: spark.read.parquet(f"{scratch_dir}/{name}").collect() for name in builds}
+    assert sorted((r["capture_id"], r["seq"], r["feed_seq"]) for r in found["number"]) == [(1, 1, 1), (1, 3, 2), (1, 4, 3), (1, 5, 4), (1, 6, 5), (2, 1, 6)]
+    assert sorted((r["seq"], r["status"]) for r in found["suppressed"]) == [(5, "revision"), (6, "late")]
+    assert sorted((r["capture_id"], r["seq"]) for r in found["limit"]) == [(1, 1), (1, 3), (2, 1)]

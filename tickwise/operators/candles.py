@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tickwise.functions import as_decimal, as_long, token
 from tickwise.functions.text import with_columns_once, with_tokens
+from tickwise.operators.frames import latest_revisions
 from tickwise.operators.rejects import accepted
 
 CANDLE_FIELDS = ["channel_id", "mts", "open", "close", "high", "low", "volume"]
@@ -53,6 +54,22 @@ def parse_candles(records: DataFrame, text: str = "text", on_error: str = "rejec
     return accepted(candle_fields(records, text), on_error)
 
 
+def _history_candles(gated: DataFrame) -> DataFrame:
+    """The candles of each capture's history snapshot, typed and as the record text that would carry each (``value``)."""
+    seeds = with_tokens(gated.where(F.col("kind") == "seed").select("capture_id", "feed", "seq", "arrival_ms", "line"), "line")
+    count = F.floor((F.size("tokens") - 1) / 6).cast("int")
+    pieces = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.slice("tokens", i * 6 + 2, 6))
+    candles = seeds.where(F.size("tokens") > 6).select(
+        "capture_id", "feed", "seq", "arrival_ms", token("tokens", 0).alias("_channel"), F.posexplode(pieces).alias("_place", "_cells")
+    )
+    typed = {"channel_id": as_long("_channel"), "mts": as_long(token("_cells", 0))}
+    typed |= {name: as_decimal(token("_cells", i)) for i, name in enumerate(PRICE_FIELDS, start=1)}
+    return with_columns_once(candles, typed).dropna(subset=list(typed)).select(
+        "capture_id", "feed", "seq", "arrival_ms", (F.col("_place") + 1).cast("bigint").alias("position"), *typed,
+        F.concat_ws(",", "_channel", "_cells").alias("value"),
+    )
+
+
 def snapshot_candles(gated: DataFrame) -> DataFrame:
     """The typed candles of the history snapshot that opens each capture.
 
@@ -60,18 +77,21 @@ def snapshot_candles(gated: DataFrame) -> DataFrame:
     candle, numbered from 1 by ``position``.  Candles with a bad number and an
     incomplete last one give no row but keep their position.
     """
-    seeds = with_tokens(gated.where(F.col("kind") == "seed").select("capture_id", "feed", "seq", "line"), "line")
-    count = F.floor((F.size("tokens") - 1) / 6).cast("int")
-    pieces = F.transform(F.sequence(F.lit(0), count - 1), lambda i: F.slice("tokens", i * 6 + 2, 6))
-    candles = seeds.where(F.size("tokens") > 6).select(
-        "capture_id", "feed", "seq", token("tokens", 0).alias("_channel"), F.posexplode(pieces).alias("_place", "_cells")
-    )
-    typed = {"channel_id": as_long("_channel"), "mts": as_long(token("_cells", 0))}
-    typed |= {name: as_decimal(token("_cells", i)) for i, name in enumerate(PRICE_FIELDS, start=1)}
-    return (
-        with_columns_once(candles, typed).dropna(subset=list(typed))
-        .select("capture_id", "feed", "seq", (F.col("_place") + 1).cast("bigint").alias("position"), *typed)
+    return _history_candles(gated).drop("arrival_ms", "value")
+
+
+def captured_candles(gated: DataFrame) -> DataFrame:
+    """Every candle that the captures hold: their history snapshots and the last in-order update of each candle.
+
+    ``position`` is the place in a snapshot, 0 for an update, and ``value`` the
+    candle as record text with all tokens unchanged.  A candle may come from
+    several frames.
+    """
+    revisions = parse_candles(latest_revisions(gated).withColumnRenamed("mts", "_mts"), "line").select(
+        "capture_id", "feed", "seq", "arrival_ms", F.lit(0).cast("bigint").alias("position"), *CANDLE_FIELDS,
+        F.concat_ws(",", F.slice("tokens", 1, 7)).alias("value"),
     )
+    return _history_candles(gated).unionByName(revisions)
 
 
 def candle_quarantine(records: DataFrame, text: str = "text") -> DataFrame:
@@ -126,6 +146,11 @@ def last_packed_price(records: DataFrame, text: str = "text") -> DataFrame:
     )
 
 
+def apart(earlier: str, later: str) -> Column:
+    """The difference of two candle times as a decimal, since any two longs may be further apart than a long can hold."""
+    return F.col(later).cast("decimal(20,0)") - F.col(earlier).cast("decimal(20,0)")
+
+
 def candle_gaps(candles: DataFrame, bucket_intervals: int = 1 << 18) -> DataFrame:
     """Missing candle intervals per (topic, partition) series.
 
@@ -149,11 +174,8 @@ def candle_gaps(candles: DataFrame, bucket_intervals: int = 1 << 18) -> DataFram
         distinct, ["topic", "partition"], "mts", "mts", "prev_mts", "_mbucket", summary_source=times
     )
     return (
-        with_prev.where(F.col("prev_mts").isNotNull() & (F.col("mts") - F.col("prev_mts") > F.col("_tf")))
-        .select(
-            "topic", "partition", "prev_mts", F.col("mts").alias("next_mts"),
-            (F.floor((F.col("mts") - F.col("prev_mts")) / F.col("_tf")) - 1).cast("bigint").alias("missing"),
-        )
+        with_prev.withColumn("_apart", apart("prev_mts", "mts")).where(F.col("_apart") > F.col("_tf"))
+        .select("topic", "partition", "prev_mts", F.col("mts").alias("next_mts"), F.expr("_apart div _tf - 1").alias("missing"))
     )
 
 

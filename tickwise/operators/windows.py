@@ -59,18 +59,19 @@ def assign_windows(
     """One row per record and sliding window ``[window_start, window_end)`` of
     ``clock`` (epoch ms) that holds it.  ``size`` must be a multiple of the
     slide; ``slide`` may be a column for per-series slides, with ``periods``
-    windows per record."""
+    windows per record.  Windows that begin or end outside the 64-bit range of
+    the clock are left out."""
     if periods is None:
         if not isinstance(slide, int):
             raise ValueError("a column slide needs periods")
         periods = size // slide
     sl = _col(slide).cast("bigint")
-    first = F.floor(F.col(clock) / sl).cast("bigint") * sl
     ks = F.sequence(F.lit(0), F.lit(periods - 1))
     return (
         df.withColumn("_k", F.explode(ks))
-        .withColumn("window_start", first - F.col("_k") * sl)
-        .withColumn("window_end", F.col("window_start") + sl * F.lit(periods))
+        .withColumn("window_start", F.try_subtract(F.col(clock), F.pmod(F.col(clock), sl) + F.col("_k") * sl))
+        .withColumn("window_end", F.try_add("window_start", sl * F.lit(periods)))
+        .where(F.col("window_end").isNotNull())
         .drop("_k")
     )
 

@@ -19,8 +19,9 @@ from tickwise.functions import long_to_bytes
 from tickwise.operators import archive as ar
 from tickwise.operators import candles as cd
 from tickwise.operators import frames as fr
+from tickwise.operators import history as hist
 from tickwise.operators import indicators as ind
-from tickwise.operators import rejects
+from tickwise.operators import progress, rejects, signals
 from tickwise.operators import topics as tp
 from tickwise.operators import windows as wn
 from tickwise.plans import archive as arch
@@ -453,6 +454,47 @@ def candle_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return cd.candle_gaps(cd.parse_candles(_candle_records(spark, folder)))
 
 
+# ---------------------------------------------------------------- across sources
+
+def _typed_archive(spark, folder):
+    return ar.archive_readback_typed(read_table(spark, folder, "candle_archive"))
+
+
+def candle_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every candle known from captures, topic and archive, once in its best version; written as a table."""
+    target = work_folder(spark, "candle-history")
+    captured, candles = cd.captured_candles(_gated(spark, folder)), cd.parse_candles(_candle_records(spark, folder))
+    hist.candle_history(captured, candles, _typed_archive(spark, folder)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def candle_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Captured candles that fill holes of the candle topic, published as records of it."""
+    target = work_folder(spark, "candle-backfill")
+    candles = cd.parse_candles(_candle_records(spark, folder))
+    found = hist.candle_backfill(candles, cd.captured_candles(_gated(spark, folder)))
+    return ingest.run_candle_backfill(found, f"{target}/topic", f"{target}/log")
+
+
+def crossover_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles at which the average price of 7 candles crosses that of 25."""
+    placed = signals.placed_candles(cd.parse_candles(_candle_records(spark, folder)))
+    return signals.crossover_signals(placed).drop("place")
+
+
+def stage_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest candle time of every subscribed series at each stage."""
+    candles = cd.parse_candles(_candle_records(spark, folder))
+    archived = hist.archived_by_topic(_typed_archive(spark, folder), candles)
+    lines = ind.parse_indicators(_indicator_records(spark, folder))
+    return progress.stage_progress(read_table(spark, folder, "subscriptions"), _gated(spark, folder), candles, lines, archived)
+
+
+def first_update_error(spark: SparkSession, folder: str) -> DataFrame:
+    """How far published first updates lie from the finished candles, per feed."""
+    return progress.first_update_error(_gated(spark, folder))
+
+
 # ---------------------------------------------------------------- streams
 #
 # Each stream job replays its whole input table into a folder as time
@@ -460,10 +502,10 @@ def candle_gaps(spark: SparkSession, folder: str) -> DataFrame:
 # The restart jobs stop the stream after the first half of the slices and
 # resume it from the same checkpoint once the rest has arrived.
 
-def _frames_replay(spark, folder, name, slices=4):
+def _frames_replay(spark, folder, name, slices=4, key="capture_id"):
     from tickwise.sources.replay import TableReplay
 
-    return TableReplay(_frames(spark, folder), work_folder(spark, name), "arrival_ms", ["capture_id"], slices)
+    return TableReplay(_frames(spark, folder), work_folder(spark, name), "arrival_ms", [key], slices)
 
 
 def _topic_replay(spark, folder, table, name, slices=4):
@@ -516,6 +558,35 @@ def candle_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     return _run_file_stream(spark, build, _frames_replay(spark, folder, "frames"), _frames_reader(spark), legs=2)
 
 
+def suppressed_frames_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The updates that the gate drops, as a stream that is stopped and resumed."""
+    from tickwise.streaming.jobs import suppressed_frames_stream as build
+
+    return _run_file_stream(spark, build, _frames_replay(spark, folder, "frames"), _frames_reader(spark), legs=2)
+
+
+def number_frames_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed-wide frame numbers given as frames arrive, by a stream that is stopped and resumed."""
+    from tickwise.streaming.jobs import number_frames_stream as build
+
+    return _run_file_stream(spark, build, _frames_replay(spark, folder, "frames", key="feed"), _frames_reader(spark), legs=2)
+
+
+def limit_by_time_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The first 20 minutes of every capture, by a stream that is stopped and resumed."""
+    from tickwise.streaming.jobs import limit_by_time_stream as build
+
+    return _run_file_stream(spark, build, _frames_replay(spark, folder, "frames"), _frames_reader(spark), legs=2)
+
+
+def late_candles_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Candles too late for their series' sliding averages, by a stream that is stopped and resumed."""
+    from tickwise.streaming.jobs import late_candles_stream as build
+
+    replay = _topic_replay(spark, folder, "candle_topic", "candle-topic")
+    return _run_file_stream(spark, build, replay, _topic_reader(spark), legs=2)
+
+
 def latest_revisions_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Finished candles as a stream: each emitted when its next candle begins."""
     from tickwise.streaming.jobs import latest_revisions_stream as build

@@ -125,3 +125,16 @@ def run_candle_ingest(
             "topic", F.col("seq").alias("key_seq"), F.col("line").alias("value"), "capture_id", "feed", "seq", "arrival_ms"
         ).write.mode("append").parquet(log_path)
     return records.count()
+
+
+def run_candle_backfill(found: DataFrame, target: str, log_path: str) -> DataFrame:
+    """Send recovered candles to the candle topic; the stored list of what was sent.
+
+    The list is written first, so the records come from the very rows it holds.
+    """
+    from tickwise.sources.topics import write_topic
+
+    found.write.parquet(log_path)
+    sent = found.sparkSession.read.parquet(log_path)
+    write_topic(sent.select("topic", long_to_bytes("seq").alias("key"), F.encode("value", "UTF-8").alias("value")), target)
+    return sent

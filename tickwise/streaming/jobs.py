@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.functions import as_long, millis_to_timestamp, second_token, strip_frame
 from tickwise.operators import frames as fr
-from tickwise.operators.candles import candle_fields, parse_candles_text
+from tickwise.operators.candles import candle_fields, parse_candles, parse_candles_text
 from tickwise.operators.indicators import format_indicators
 from tickwise.operators.topics import RECORD_ID, decode_records, read_records
 from tickwise.operators.archive import candle_archive_rows
@@ -31,8 +31,15 @@ from tickwise.streaming.processors import (
     CAPTURE_INDICATORS_SCHEMA,
     EMITTED_SCHEMA,
     FINISHED_SCHEMA,
+    FRAME_SCHEMA,
+    LATE_SCHEMA,
+    NUMBERED_SCHEMA,
     SERIES_INDICATORS_SCHEMA,
+    SUPPRESSED_SCHEMA,
+    CaptureStart,
+    FeedNumbers,
     FrameGate,
+    LateCandles,
     SeriesWindows,
 )
 
@@ -72,6 +79,40 @@ def candle_ingest_stream(frames: DataFrame) -> DataFrame:
     return candle_topic_records(emitted).select("capture_id", "feed", "seq", "arrival_ms", "topic", "key", "value")
 
 
+def suppressed_frames_stream(frames: DataFrame) -> DataFrame:
+    """Frames stream to the updates that the gate drops, as revisions or late."""
+    _prepare(frames)
+    return gate_input(frames).groupBy("capture_id").transformWithStateInPandas(
+        FrameGate("suppressed"), SUPPRESSED_SCHEMA, "Append", "None"
+    )
+
+
+def number_frames_stream(frames: DataFrame) -> DataFrame:
+    """Frames stream to frame numbers that run through all captures of a feed; frame text stays out of it."""
+    _prepare(frames)
+    return frames.select("feed", "capture_id", "seq", "arrival_ms").groupBy("feed").transformWithStateInPandas(
+        FeedNumbers(), NUMBERED_SCHEMA, "Append", "None"
+    )
+
+
+def limit_by_time_stream(frames: DataFrame, duration_ms: int = 1_200_000) -> DataFrame:
+    """Frames stream cut after the first ``duration_ms`` of each capture."""
+    _prepare(frames)
+    return frames.select("capture_id", "feed", "seq", "arrival_ms", "frame").groupBy("capture_id").transformWithStateInPandas(
+        CaptureStart(duration_ms), FRAME_SCHEMA, "Append", "None"
+    )
+
+
+def late_candles_stream(topic: DataFrame, size: int = 5 * MINUTE_MS, slide: int = MINUTE_MS) -> DataFrame:
+    """Candle-topic stream to the candles that come too late for the sliding averages of their series.
+
+    Progress is kept per series, so a wrong candle time far in the future makes no other series late.
+    """
+    _prepare(topic)
+    candles = parse_candles(decode_records(topic)).select("topic", "partition", "offset", "mts")
+    return candles.groupBy("topic", "partition").transformWithStateInPandas(LateCandles(size, slide), LATE_SCHEMA, "Append", "None")
+
+
 def latest_revisions_stream(frames: DataFrame) -> DataFrame:
     """Frames stream to finished candles: the last in-order revision, emitted
     when the next candle of the capture begins."""

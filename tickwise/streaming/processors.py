@@ -24,6 +24,10 @@ GATE_STATE_SCHEMA = "last_seq long, hwm long"
 HELD_STATE_SCHEMA = "mts long, seq long, line string, feed string, arrival_ms long"
 SERIES_STATE_SCHEMA = "last_offset long"
 
+SUPPRESSED_SCHEMA = "capture_id long, seq long, mts long, hwm long, status string"
+NUMBERED_SCHEMA = "feed string, capture_id long, seq long, feed_seq long"
+FRAME_SCHEMA = "capture_id long, feed string, seq long, arrival_ms long, frame string"
+LATE_SCHEMA = "topic string, partition int, offset long, mts long, progress long"
 EMITTED_SCHEMA = "capture_id long, feed string, seq long, arrival_ms long, mts long, line string"
 FINISHED_SCHEMA = "capture_id long, mts long, seq long, line string, feed string, arrival_ms long"
 CAPTURE_INDICATORS_SCHEMA = "capture_id long, feed string, indicator string, mts long, value double"
@@ -65,6 +69,8 @@ class FrameGate(StatefulProcessor):
 
     * ``emit``: output each update above the mark (the first revision of a
       new candle).
+    * ``suppressed``: output the other updates with the mark before them, as
+      revisions of the candle at the mark or as late.
     * ``latest``: hold the newest in-order revision of the open candle and
       output it once a newer candle begins.
     * ``indicators``: feed the emitted candles' prices, on arrival time, into
@@ -72,7 +78,7 @@ class FrameGate(StatefulProcessor):
     """
 
     def __init__(self, mode: str = "emit", presets: Sequence[tuple[str, int, int]] = (), slide: int = 60_000):
-        if mode not in ("emit", "latest", "indicators"):
+        if mode not in ("emit", "suppressed", "latest", "indicators"):
             raise ValueError(f"unknown gate mode {mode!r}")
         self.mode = mode
         self.presets = list(presets)
@@ -106,6 +112,12 @@ class FrameGate(StatefulProcessor):
                     "arrival_ms": out["arrival_ms"].values, "mts": out["mts"].values,
                     "line": out["line"].values,
                 })
+        elif self.mode == "suppressed":
+            dropped = valid & seen & ~emitted
+            if dropped.any():
+                mts, hwm = batch["mts"].to_numpy(dtype="int64")[dropped], before[dropped]
+                status = np.where(mts == hwm, "revision", "late")
+                yield pd.DataFrame({"capture_id": capture_id, "seq": batch["seq"].values[dropped], "mts": mts, "hwm": hwm, "status": status})
         elif self.mode == "latest":
             yield from self._latest(capture_id, batch, valid, seen, before)
         else:
@@ -198,3 +210,86 @@ class SeriesWindows(StatefulProcessor):
             self.windows.put(state)
         if fired:
             yield pd.DataFrame(fired, columns=["topic", "partition", "indicator", "mts", "value"])
+
+
+class FeedNumbers(StatefulProcessor):
+    """Number the frames of each feed from 1 in (arrival, capture, frame) order.
+
+    Input rows: ``feed, capture_id, seq, arrival_ms``.  State: the last number
+    given, and per capture the last frame numbered, by which copies are
+    recognised whenever they come.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.given = handle.getValueState("given", "n long")
+        self.captures = handle.getMapState("captures", "capture_id long", "last_seq long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).drop_duplicates(subset=["capture_id", "seq"])
+        last = {}
+        for capture in batch["capture_id"].unique().tolist():
+            last[capture] = self.captures.getValue((capture,))[0] if self.captures.containsKey((capture,)) else _NONE
+        batch = batch[batch["seq"] > batch["capture_id"].map(last)].sort_values(["arrival_ms", "capture_id", "seq"])
+        if batch.empty:
+            return
+        for capture, seq in batch.groupby("capture_id")["seq"].max().items():
+            self.captures.updateValue((int(capture),), (int(seq),))
+        start = self.given.get()[0] if self.given.exists() else 0
+        self.given.update((start + len(batch),))
+        numbers = np.arange(start + 1, start + len(batch) + 1)
+        yield pd.DataFrame({"feed": key[0], "capture_id": batch["capture_id"].values, "seq": batch["seq"].values, "feed_seq": numbers})
+
+
+class CaptureStart(StatefulProcessor):
+    """Pass the frames that arrive within ``duration_ms`` of their capture's first frame.
+
+    Input rows: the frame columns.  State: the start and the last frame number
+    passed; nothing changes it once a capture has run its time.
+    """
+
+    def __init__(self, duration_ms: int):
+        self.duration_ms = duration_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.capture = handle.getValueState("capture", "start long, last_seq long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _gather(rows, "seq")
+        start, last = self.capture.get() if self.capture.exists() else (int(batch["arrival_ms"].min()), _NONE)
+        batch = batch[(batch["seq"] > last) & (batch["arrival_ms"] < start + self.duration_ms)]
+        if not batch.empty:
+            self.capture.update((start, int(batch["seq"].iloc[-1])))
+            yield batch[["capture_id", "feed", "seq", "arrival_ms", "frame"]]
+
+
+class LateCandles(StatefulProcessor):
+    """Candles that come when all sliding windows holding them have ended, by the progress of their own series.
+
+    Input rows: ``topic, partition, offset, mts``.  State: the last offset and the
+    largest candle time, the series' progress.
+    """
+
+    def __init__(self, size: int, slide: int):
+        self.size, self.slide = size, slide
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.series = handle.getValueState("series", "last_offset long, progress long")
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = _gather(rows, "offset")
+        known = self.series.exists()
+        last, progress = self.series.get() if known else (_NONE, _NONE)
+        batch = batch[batch["offset"] > last]
+        if batch.empty:
+            return
+        mts = batch["mts"].to_numpy(dtype="int64")
+        running = np.maximum.accumulate(np.concatenate([[progress], mts]))
+        self.series.update((int(batch["offset"].iloc[-1]), int(running[-1])))
+        before = running[:-1]
+        # How far the series is past the start of the last window that holds the candle; Python numbers have no bounds.
+        ahead = before.astype(object) - mts.astype(object) + (mts % self.slide).astype(object)
+        late = np.asarray(ahead >= self.size, dtype=bool)
+        if not known:
+            late[0] = False
+        if late.any():
+            yield pd.DataFrame({"topic": key[0], "partition": key[1], "offset": batch["offset"].values[late], "mts": mts[late], "progress": before[late]})
