@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.llm.batches import text_slices
 
@@ -88,13 +89,16 @@ def train_languages(
     return LanguageModel([r["lang"] for r in found], np.log(counts / counts.sum(1, keepdims=True)).T.astype(np.float32))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text", with_row: bool = False
+) -> DataFrame:
     """Predict the language of every whole text.
 
     Returns one row per input row: ``doc_id``, ``lang_pred`` and ``score``, its
     probability under the model.  Texts that are null or have no letter are
     ``und`` with score 0, as are all texts under a model without languages.
-    Equal probabilities go to the first language by name.
+    Equal probabilities go to the first language by name.  ``with_row`` adds the
+    whole input row as the struct ``row``, which saves a join by callers that filter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -117,8 +121,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
             score = np.where(known, 1 / top.sum(1), 0.0)
             labels = [names[b] if k else UNKNOWN for b, k in zip(best, known, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(labels, pa.string()), pa.array(score, pa.float64())], names=["doc_id", "lang_pred", "score"]
+                [batch.column("doc_id"), pa.array(labels, pa.string()), pa.array(score, pa.float64()), *batch.columns[2:]],
+                names=["doc_id", "lang_pred", "score", *batch.schema.names[2:]],
             )
 
-    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), letters(F.col(text_col)).alias("text"))
-    return rows.mapInArrow(run, "doc_id bigint, lang_pred string, score double")
+    rows = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), letters(F.col(text_col)).alias("text"), *([F.struct("*").alias("row")] if with_row else []))
+    found = T.StructType().add("doc_id", "long").add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(run, T.StructType(found.fields + rows.schema.fields[2:]))

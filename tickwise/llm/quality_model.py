@@ -59,21 +59,43 @@ def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return np.hstack([coded[:-1], coded[1:]]), starts, owner
 
 
-def forward(w: Weights, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, tuple]:
-    """Probabilities of the texts, and what :func:`gradients` needs."""
+def chunks(w: Weights, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple]:
+    """What the hidden layer says about every chunk of the texts, the text of each, and what :func:`gradients` needs.
+
+    A chunk is a half and the one after it in the same text.
+    """
     inputs, starts, owner = windows(data, offsets)
     answers = inputs @ w["filters"] + w["bias"]
     tops = np.maximum.reduceat(answers, starts, axis=0)
     half = np.flatnonzero(owner >= 0)
-    # A chunk is a half and the one after it in the same text.
     after = np.where(owner[np.minimum(half + 1, len(owner) - 1)] == owner[half], half + 1, half)
     pooled = np.maximum(np.maximum(tops[half], tops[after]), 0)
     hidden = np.maximum(pooled @ w["inner"] + w["inner_bias"], 0)
-    texts = owner[half]
+    return hidden, owner[half], (inputs, starts, answers, tops, half, after, pooled)
+
+
+def probability(w: Weights, mean: np.ndarray) -> np.ndarray:
+    """The answer of the network for the mean over a text's chunks."""
+    return 1 / (1 + np.exp(-np.clip(mean @ w["outer"] + w["outer_bias"], -30, 30)))
+
+
+def forward(w: Weights, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, tuple]:
+    """Probabilities of the texts, and what :func:`gradients` needs."""
+    hidden, texts, kept = chunks(w, data, offsets)
     count = np.bincount(texts)[:, None]
     mean = np.add.reduceat(hidden, np.flatnonzero(np.diff(texts, prepend=-1)), axis=0) / count
-    logit = mean @ w["outer"] + w["outer_bias"]
-    return 1 / (1 + np.exp(-np.clip(logit, -30, 30))), (inputs, starts, answers, tops, half, after, pooled, hidden, texts, count, mean)
+    return probability(w, mean), (*kept, hidden, texts, count, mean)
+
+
+def score_long(w: Weights, data: np.ndarray, segment_halves: int = 1 << 10) -> float:
+    """The probability of one text of any length, some chunks at a time."""
+    half, total, count = HALF * STEP, np.zeros(HIDDEN), 0
+    for start in range(0, max(len(data), 1), segment_halves * half):
+        # The last chunk of a segment needs the half after it, whose last filter reaches one step further.
+        part = data[start : start + (segment_halves + 1) * half + STEP]
+        hidden = chunks(w, part, np.array([0, len(part)]))[0][:segment_halves]
+        total, count = total + hidden.sum(0), count + len(hidden)
+    return float(probability(w, (total / count)[None])[0])
 
 
 def gradients(w: Weights, error: np.ndarray, kept: tuple) -> Weights:
@@ -120,23 +142,33 @@ def fit(data: list[bytes], labels: np.ndarray, epochs: int, rate: float = 0.004,
 
 
 def train_quality(
-    labelled: DataFrame, text_col: str = "text", label_col: str = "quality", most_docs: int = 2400, epochs: int = 8, seed: int = 11
+    docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
+    most_docs: int = 2400, longest: int = 1 << 16, epochs: int = 8, seed: int = 11,
 ) -> Weights | None:
     """Learn quality from about ``most_docs`` different labelled texts, half of each label where there are enough.
 
-    Labels are 0 and 1; rows without label or text are left out.  The sample is
-    drawn by a hash of the text.  None if there is nothing to learn from.
+    Labels are 0 and 1, in ``labels`` by id or, without it, in ``docs`` itself.
+    Rows without label or text are left out, and texts of more than ``longest``
+    bytes are not learned from.  The sample is drawn by a hash of the text from
+    rows without texts; one more scan fetches those that were drawn.  None if there is nothing
+    to learn from.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).dropna().filter("label in (0, 1)")
-    different = rows.groupBy("label", F.xxhash64("text").alias("h")).agg(F.count(F.lit(1)).alias("copies"))
+    readable = docs.filter(F.octet_length(text_col) <= longest).withColumn("_hash", F.xxhash64(text_col))
+    if labels is None:
+        source, key = readable.select(F.col(label_col).cast("int").alias("label"), "_hash", F.col(text_col).alias("text")), "label"
+        rows = source.select("label", "_hash", F.lit(0).alias("_id"))
+    else:
+        source, key = readable.select(F.col(id_col).alias("_id"), "_hash", F.col(text_col).alias("text")), "_id"
+        rows = source.select("_id", "_hash").join(labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label")), "_id")
+    different = rows.filter("label in (0, 1)").groupBy("label", "_hash").agg(F.count(F.lit(1)).alias("copies"), F.min("_id").alias("_id"))
     share = different.groupBy("label").agg(
         (F.lit(most_docs / 2) / F.count(F.lit(1))).alias("share"), (F.count(F.lit(1)) / F.sum("copies")).alias("different")
     )
-    drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    sample = (
-        rows.join(F.broadcast(share), "label").filter(drawn < F.col("share"))
-        .select("text", "label", (F.least("share", F.lit(1.0)) * F.col("different")).alias("share")).distinct()
+    drawn = F.pmod(F.xxhash64("_hash", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
+    chosen = different.join(F.broadcast(share), "label").filter(drawn < F.col("share")).select(
+        *{key, "label"}, "_hash", (F.least("share", F.lit(1.0)) * F.col("different")).alias("share")
     )
+    sample = source.join(F.broadcast(chosen), [key, "_hash"]).select("text", "label", "share").distinct()
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         frame = pd.concat([pd.DataFrame({"text": [], "label": [], "share": []}), *frames]).sort_values(["text", "label"])
@@ -156,7 +188,8 @@ def score_quality(docs: DataFrame, weights: Weights | None, id_col: str = "doc_i
     """The probability of label 1 for every whole text: ``doc_id`` and ``score``.
 
     A null text is scored as an empty one.  Without a trained network all
-    scores are 0.5.  Other columns are ignored.
+    scores are 0.5.  Ids may repeat or be null.  Other columns are ignored.  Memory
+    does not grow with the length of a text.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
@@ -164,6 +197,8 @@ def score_quality(docs: DataFrame, weights: Weights | None, id_col: str = "doc_i
         for batch in text_slices(batches, "text", 1 << 19):
             if shared.value is None:
                 scores = np.full(batch.num_rows, 0.5)
+            elif batch.num_rows == 1:
+                scores = np.array([score_long(shared.value, flat_bytes(batch.column("text"))[0])])
             else:
                 scores = forward(shared.value, *flat_bytes(batch.column("text")))[0].astype(np.float64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], names=["doc_id", "score"])

@@ -85,8 +85,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from labels of four fifths of them."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id").filter(~held_out())
-    scored = quality_model.score_quality(docs, quality_model.train_quality(labelled))
+    scored = quality_model.score_quality(docs, quality_model.train_quality(docs.filter(~held_out()), labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
