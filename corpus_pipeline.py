@@ -27,7 +27,13 @@ ROW = "_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Number the rows by id, those without one last, and by text where ids are equal."""
+    """Add a number that tells all rows apart and follows the id.
+
+    Ids that are unique and never null are such numbers.  Only where they are
+    not, the rows are sorted: by id, those without one last, and by text where ids are equal.
+    """
+    if docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null").isEmpty():
+        return docs.withColumn(ROW, F.col("doc_id").cast("bigint"))
     others = [F.xxhash64(F.col(c).cast("string")) for c in ("text", "source", "lang")]
     return dense_positions(docs, [F.col("doc_id").asc_nulls_last(), *others], out=ROW)
 
@@ -37,37 +43,45 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
 
 
-def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in which no language can be recognised.
+def known_language(spark: SparkSession, docs: DataFrame, folder: str, least_score: float = 0.5) -> DataFrame:
+    """Keep documents in one recognisable language, and number them.
 
-    Languages are learned from the labels in ``lang``.  Without any label, only
-    texts that are null or have no letter are dropped.
+    Languages are learned from the labels in ``lang``.  A document goes if its text
+    is null or has no letter, or if no language is as likely as ``least_score``,
+    which is the case for scraps that could be of several.  Without any label only texts
+    without a letter are dropped.  Ids may repeat or be missing.
     """
     docs = _numbered(docs)
     model = train_languages(docs)
-    if not model.languages:
-        return docs.filter(docs["text"].rlike(r"\p{L}"))
-    found = identify_languages(docs, model, id_col=ROW)
-    return _without(docs, found.filter(found["lang_pred"] == UNKNOWN))
+    if model.languages:
+        found = identify_languages(docs, model, with_row=True)
+        return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("row.*")
+    return docs.filter(docs["text"].rlike(r"\p{L}"))
 
 
 def one_of_equals(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one of the documents with the same text."""
+    """Keep one of the documents with the same text, the first by number.  Null texts count as empty."""
     return _without(docs, exact_copies(docs, id_col=ROW).filter("not kept"))
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies, the first by number.
+
+    Texts of fewer than five words are near copies only if they are equal; those without words are kept.
+    """
     return _without(docs, similar_documents(docs, id_col=ROW).filter("doc_id <> component_id"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Mix the sources by weight; some documents come repeatedly, others not at all."""
+    """Mix the sources by weight; some documents come repeatedly, others not at all.
+
+    A null source is a source of its own.  Documents of equal standing are taken in the order of a hash.
+    """
     return draw_mix(docs.drop(ROW))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pack the documents into sequences of 2048 tokens."""
+    """Pack the documents into sequences of 2048 tokens; repeated documents are packed each time they come."""
     return pack_documents(docs, vocabulary("byte_bpe_50k.json"), end_id=1, with_ids=True)
 
 
