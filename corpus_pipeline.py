@@ -39,8 +39,15 @@ def _numbered(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose row number is not among the ``doc_id`` of an operator's result."""
-    return docs.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*docs.columns)
+    """The documents whose row number is not among the ``doc_id`` of an operator's result.
+
+    The numbers are stored first.  Spark then knows how large they are, and
+    moves texts for the join only if there are too many numbers to broadcast.
+    """
+    spark = docs.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/dropped-{uuid.uuid4().hex}"
+    dropped.select(F.col("doc_id").alias(ROW)).write.parquet(path)
+    return docs.join(spark.read.parquet(path), ROW, "left_anti").select(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str, least_score: float = 0.5) -> DataFrame:
@@ -54,8 +61,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str, least_scor
     docs = _numbered(docs)
     model = train_languages(docs)
     if model.languages:
-        found = identify_languages(docs, model, with_row=True)
-        return found.filter((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("row.*")
+        found = identify_languages(docs, model, id_col=ROW)
+        return _without(docs, found.filter((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least_score)))
     return docs.filter(docs["text"].rlike(r"\p{L}"))
 
 
