@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +26,14 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int)
             stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+    give_back_memory()
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system, which workers that are used again would otherwise keep through later stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # GNU C library only
+        trim(0)
 
 
 def flat_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

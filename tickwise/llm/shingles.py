@@ -52,7 +52,7 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """
     data, offsets = flat_bytes(texts)
     values, space = _tables()
-    up, down = powers(1 << max(20, int(len(data)).bit_length()))
+    up, down = powers(1 << max(18, int(len(data)).bit_length()))
     blank = space[data]
     begins, stops = np.ones(len(data) + 1, bool), np.ones(len(data) + 1, bool)  # beside a blank or a text's edge
     begins[1:], stops[:-1] = blank, blank

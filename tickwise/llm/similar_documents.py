@@ -43,7 +43,7 @@ def shingle_frequencies(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << FREQUENCY_BITS, np.int64)
-        for batch in text_slices(batches, "text", 1 << 20):
+        for batch in text_slices(batches, "text", 1 << 18):
             found = np.concatenate([np.zeros(0, np.uint64), *shingle_sets(batch.column("text"))])
             total += np.bincount((found >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64), minlength=len(total))
         parts = [x.tobytes() for x in np.split(total.astype(np.int32), blocks)]
@@ -80,7 +80,7 @@ def may_be_similar(a: bytes, b: bytes, total: int, percent: int) -> bool:
 def _describe(frequencies, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = frequencies.value
-        for batch in text_slices(batches, "text", 1 << 20):
+        for batch in text_slices(batches, "text", 1 << 18):
             rows = []
             for found in shingle_sets(batch.column("text")):
                 n = len(found)
@@ -111,7 +111,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, percent: int) -
             yield batch.select(["a", "b"]).filter(keep)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text_a", 1 << 20):
+        for batch in text_slices(batches, "text_a", 1 << 18):
             keep = []
             for x, y in zip(shingle_sets(batch.column("text_a")), shingle_sets(batch.column("text_b")), strict=True):
                 common = len(np.intersect1d(x, y, assume_unique=True))
