@@ -33,11 +33,13 @@ from tickwise.llm.batches import flat_bytes, spans, text_slices
 from tickwise.llm.shingles import mix, powers
 from tickwise.session import checkpoint_dir
 
-_PRIME = 17
+_PRIME = 13  # a smaller one gives more cover positions, but longer shared strings and so fewer long ties
 PERIOD = _PRIME**2 + _PRIME + 1
-_FOUND = "doc_id bigint, marks binary"
+_BLOCK = "block int, found binary"
+_MARKS = "doc_id bigint, marks binary, tied boolean"
 _VALUES = np.random.default_rng(21).integers(1, 2**63, 256, dtype=np.uint64)
 _ENTRY = np.dtype([("hash", "<u8"), ("context", "<u8"), ("doc", "<i8"), ("mark", "<u8")])
+_FOUND_ENTRY = np.dtype([("doc", "<i8"), ("mark", "<u4")])
 # A mark is 4 * position, plus 2 for a long tie (in a bucket's input: for an entry that is only handed on), plus 1 for a repeat.
 _TIE, _REPEAT = np.uint64(2), np.uint64(1)
 
@@ -69,10 +71,25 @@ class Hashes:
         return mix((self.sums[starts + length] - self.sums[starts]) * self.down[starts])
 
 
-def _blobs(hashes: np.ndarray, contexts: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Entries by bucket.  Of equal ones a single one goes to its bucket; the others are known to repeat already."""
+def _squeezed(entries: np.ndarray) -> bytes:
+    """Entries as compressed byte planes."""
+    import zstandard
+
+    planes = entries.view(np.uint8).reshape(-1, entries.dtype.itemsize).T
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(planes))
+
+
+def _expanded(parts: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
+    """All entries of the parts that :func:`_squeezed` made."""
     import zstandard
 
+    expand = zstandard.ZstdDecompressor().decompress
+    planes = [np.frombuffer(expand(x), np.uint8).reshape(kind.itemsize, -1) for x in parts.to_pylist()]
+    return np.ascontiguousarray(np.concatenate(planes, axis=1).T).view(kind).ravel()
+
+
+def _blobs(hashes: np.ndarray, contexts: np.ndarray, docs: np.ndarray, places: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Entries by bucket.  Of equal ones a single one goes to its bucket; the others are known to repeat already."""
     order = np.lexsort((contexts, hashes))
     entries = np.empty(len(order), _ENTRY)
     for name, values in (("hash", hashes), ("context", contexts), ("doc", docs), ("mark", places.astype(np.uint64) << np.uint64(2))):
@@ -85,39 +102,55 @@ def _blobs(hashes: np.ndarray, contexts: np.ndarray, docs: np.ndarray, places: n
     entries["hash"][later] = entries["context"][later] = 0
     order = np.argsort(bucket, kind="stable")
     entries, cuts = entries[order], np.searchsorted(bucket[order], np.arange(buckets + 1))
-    squeeze = zstandard.ZstdCompressor(level=1).compress
     used = np.flatnonzero(np.diff(cuts))
-    planes = [squeeze(np.ascontiguousarray(entries[cuts[b] : cuts[b + 1]].view(np.uint8).reshape(-1, _ENTRY.itemsize).T)) for b in used]
+    planes = [_squeezed(entries[cuts[b] : cuts[b + 1]]) for b in used]
     return pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(planes, pa.binary())], names=["bucket", "entries"])
 
 
-def _repeats(key: tuple, blobs: pa.Table) -> pa.Table:
-    """Sort one bucket and return its ties and repeats by document."""
+def _repeats(blocks: int):
+    """Sort one bucket and return its ties and repeats, one row per block of documents."""
+
+    def run(key: tuple, blobs: pa.Table) -> pa.Table:
+        entries = _expanded(blobs.column("entries"), _ENTRY)
+        known = entries[entries["mark"] & _TIE > 0]
+        known["mark"] &= ~_TIE
+        entries = entries[entries["mark"] & _TIE == 0]
+        entries = entries[np.lexsort((entries["context"], entries["hash"]))]
+        first = np.append(True, entries["hash"][1:] != entries["hash"][:-1])[: len(entries)]
+        apart = first | np.append(True, entries["context"][1:] != entries["context"][:-1])[: len(entries)]
+        group = np.cumsum(first) - 1
+        tied = apart & (np.bincount(group, apart) > 1)[group]
+        repeats = ~apart | ~np.append(apart[1:], True)[: len(entries)]
+        entries["mark"] |= tied * _TIE | repeats * _REPEAT
+        entries = np.concatenate([known, entries[entries["mark"] & (_TIE | _REPEAT) > 0]])
+        block = (mix(entries["doc"].view(np.uint64)) % np.uint64(blocks)).astype(np.int64)
+        order = np.lexsort((entries["mark"], entries["doc"], block))
+        found = np.empty(len(order), _FOUND_ENTRY)
+        found["doc"], found["mark"] = entries["doc"][order], entries["mark"][order]
+        cuts = np.searchsorted(block[order], np.arange(blocks + 1))
+        used = np.flatnonzero(np.diff(cuts))
+        return pa.table({"block": pa.array(used, pa.int32()), "found": pa.array([_squeezed(found[cuts[b] : cuts[b + 1]]) for b in used], pa.binary())})
+
+    return run
+
+
+def _by_document(key: tuple, parts: pa.Table) -> pa.Table:
+    """Gather the marks of each document of a block.  Sorted and as differences, those of long runs need little room."""
     import zstandard
 
-    expand = zstandard.ZstdDecompressor().decompress
-    parts = [np.frombuffer(expand(x), np.uint8).reshape(_ENTRY.itemsize, -1).T for x in blobs.column("entries").to_pylist()]
-    entries = np.ascontiguousarray(np.concatenate(parts)).view(_ENTRY).ravel()
-    known = entries[entries["mark"] & _TIE > 0]
-    known["mark"] &= ~_TIE
-    entries = entries[entries["mark"] & _TIE == 0]
-    entries = entries[np.lexsort((entries["context"], entries["hash"]))]
-    first = np.append(True, entries["hash"][1:] != entries["hash"][:-1])[: len(entries)]
-    apart = first | np.append(True, entries["context"][1:] != entries["context"][:-1])[: len(entries)]
-    group = np.cumsum(first) - 1
-    tied = apart & (np.bincount(group, apart) > 1)[group]
-    repeats = ~apart | ~np.append(apart[1:], True)[: len(entries)]
-    entries["mark"] |= tied * _TIE | repeats * _REPEAT
-    entries = np.concatenate([known, entries[entries["mark"] & (_TIE | _REPEAT) > 0]])
-    entries = entries[np.argsort(entries["doc"], kind="stable")]
-    cuts = np.flatnonzero(np.append(True, entries["doc"][1:] != entries["doc"][:-1])) if len(entries) else np.zeros(0, np.int64)
-    marks = np.split(entries["mark"].astype("<u4"), cuts[1:]) if len(entries) else []
-    return pa.table({"doc_id": pa.array(entries["doc"][cuts], pa.int64()), "marks": pa.array([m.tobytes() for m in marks], pa.binary())})
-
-
-def _sorted_buckets(blobs: DataFrame) -> DataFrame:
-    found = blobs.groupBy("bucket").applyInArrow(_repeats, _FOUND)
-    return found.groupBy("doc_id").agg(F.collect_list("marks").alias("marks"))
+    squeeze = zstandard.ZstdCompressor(level=1).compress
+    found = _expanded(parts.column("found"), _FOUND_ENTRY)
+    found = found[np.lexsort((found["mark"], found["doc"]))]
+    cuts = np.flatnonzero(np.append(True, found["doc"][1:] != found["doc"][:-1]))
+    marks = [squeeze(np.diff(m, prepend=np.uint32(0)).tobytes()) for m in np.split(found["mark"], cuts[1:])]
+    tied = np.bitwise_or.reduceat(found["mark"], cuts) & np.uint32(_TIE) > 0
+    return pa.table({"doc_id": pa.array(found["doc"][cuts], pa.int64()), "marks": pa.array(marks, pa.binary()), "tied": pa.array(tied)})
+
+
+def _sorted_buckets(blobs: DataFrame, blocks: int) -> DataFrame:
+    """The marks of every document that has any."""
+    found = blobs.groupBy("bucket").applyInArrow(_repeats(blocks), _BLOCK)
+    return found.groupBy("block").applyInArrow(_by_document, _MARKS)
 
 
 def _cover_suffixes(length: int, buckets: int):
@@ -146,9 +179,12 @@ def _context(at: np.ndarray, size: np.ndarray | int, length: int) -> tuple[np.nd
     return np.maximum(at - PERIOD + 1, 0), np.minimum(at + length, size)
 
 
-def _marked(marks: list[bytes] | None, kind: np.uint64) -> np.ndarray:
+def _marked(marks: bytes | None, kind: np.uint64) -> np.ndarray:
     """The positions with a mark of this kind."""
-    found = np.frombuffer(b"".join(marks or []), "<u4").astype(np.int64)
+    import zstandard
+
+    steps = zstandard.ZstdDecompressor().decompress(marks) if marks else b""
+    found = np.cumsum(np.frombuffer(steps, "<u4"), dtype=np.int64)
     return found[found & int(kind) > 0] >> 2
 
 
@@ -229,10 +265,11 @@ def remove_repeated_passages(
 def _without_repeats(texts: DataFrame, length: int) -> DataFrame:
     """The texts (``doc_id``, not null, and ``text`` as bytes) without their repeated passages."""
     spark = texts.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 4 * blocks
     work = f"{checkpoint_dir(spark).rstrip('/')}/passages-{uuid.uuid4().hex}"
     blob = "bucket int, entries binary"
-    marks = _sorted_buckets(texts.mapInArrow(_cover_suffixes(length, buckets), blob))
+    marks = _sorted_buckets(texts.mapInArrow(_cover_suffixes(length, buckets), blob), blocks)
     texts.join(marks, "doc_id", "left").write.option("compression", "zstd").parquet(work)
     found = spark.read.parquet(work)
 
@@ -241,9 +278,11 @@ def _without_repeats(texts: DataFrame, length: int) -> DataFrame:
         "doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"), F.lit(0).cast("bigint").alias("n_removed"),
         F.lit(0).cast("bigint").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"), F.col("text").alias("kept_text"),
     )
-    found = found.filter("marks is not null")
-    more = _sorted_buckets(found.mapInArrow(_long_ties(length, buckets), blob)).withColumnRenamed("marks", "more")
-    cut = found.join(more, "doc_id", "left").mapInArrow(
+    # Only texts with a long tie meet the marks of the second pass.
+    tied = found.filter("tied")
+    more = _sorted_buckets(tied.mapInArrow(_long_ties(length, buckets), blob), blocks).select("doc_id", F.col("marks").alias("more"))
+    settled = found.filter("not tied").withColumn("more", F.lit(None).cast("binary"))
+    cut = tied.join(more, "doc_id", "left").unionByName(settled).mapInArrow(
         _removals(length), "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string, kept_text binary"
     )
     return clean.unionByName(cut)
