@@ -241,6 +241,7 @@ def test_token_ids_equal_those_of_the_vocabulary_library():
     kinds = [lambda: rng.randrange(32, 127), lambda: rng.randrange(0xD800), lambda: rng.choice([9, 10, 13, 32, 39, 0x85, 0xA0, 0x2028])]
     odd = ["".join(chr(rng.choice(kinds)()) for _ in range(rng.randrange(15))) for _ in range(3000)]
     odd += [*texts(), "<|endoftext|> x", " " * 2_000_000 + "a", "ab" * 5000]
+    odd += ["ΟΔΟΣ ΣΑΣ", "İI\u0301 e\u0301E\u0301", "I'LL don't 'text \"'s 3.14", "a\x1cb \x1f", "\u1c89x \U00010d50"]
     for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
         path = os.path.join(os.path.dirname(VOCABULARY), name)
         plain = Tokenizer.from_file(path)

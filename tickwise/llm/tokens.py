@@ -1,13 +1,9 @@
 """Whole texts to token ids.
 
-Plain byte-level vocabularies are encoded by ``tiktoken``, which gives the same
-ids as ``tokenizers`` in a fraction of the time.  For all others each distinct
-word is encoded once: their patterns never join characters across a space or newline
-between two visible ones, nor a letter and the full stop or comma after it.
-A text's ids are therefore those of its words, one after another, each word
-with the space before it.  A worker keeps the ids of the words that it has
-seen, up to a bound.  Ids are held as unsigned 32-bit integers, little-endian on the machines Spark runs on,
-in ``bytes``, so a text's ids are one ``join``.
+Plain byte-level vocabularies, and lower-case ones that mark the ends of words,
+are encoded by ``tiktoken``, which gives the same ids as ``tokenizers`` in a
+fraction of the time.  All others go through ``tokenizers``.  Ids are held in
+``bytes`` as unsigned 32-bit integers, little-endian on the machines Spark runs on.
 """
 
 from __future__ import annotations
@@ -15,11 +11,11 @@ from __future__ import annotations
 import json
 import os
 import re
+import unicodedata
 from array import array
-from collections.abc import Iterable
 from functools import cache
 
-import numpy as np
+import regex
 
 ID_BYTES = 4
 
@@ -29,7 +25,14 @@ BYTE_LEVEL_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 # White space of this length exhausts the backtracking of ``tiktoken``'s pattern search.
 LONG_GAP = re.compile(r"\s{100000}")
 
-_LOADED: dict[str, ByteEncoder | WordEncoder] = {}
+# How lower-case vocabularies split a text, and how their tokens mark the end of a word.
+WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+WORD_END = "</w>"
+
+# ``tiktoken`` takes time with the square of a word's length.
+LONG_WORD = 2000
+
+_LOADED: dict[str, ByteEncoder | WordEncoder | PlainEncoder] = {}
 
 
 @cache
@@ -43,6 +46,13 @@ def load_tokenizer(path: str):
     return tokenizer
 
 
+def _bytes_of_characters() -> dict[str, int]:
+    """Vocabulary files write visible Latin-1 characters as themselves and all other bytes, in order, from U+0100 on."""
+    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class ByteEncoder:
     """Token ids of whole texts by a byte-level vocabulary file without normalisation."""
 
@@ -50,11 +60,7 @@ class ByteEncoder:
         import tiktoken
 
         self.path = path
-
-        # The file writes visible Latin-1 characters as themselves and all other bytes, in order, from U+0100 on.
-        visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        others = [b for b in range(256) if b not in visible]
-        byte_of = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+        byte_of = _bytes_of_characters()
         special = {t["content"] for t in vocabulary["added_tokens"]}
         ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in vocabulary["model"]["vocab"].items() if t not in special}
         self.encoding = tiktoken.Encoding("file", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -78,84 +84,86 @@ class ByteEncoder:
 
 
 class WordEncoder:
-    """Token ids of whole texts by a ``tokenizers`` vocabulary file."""
+    """Token ids of whole texts by a lower-case vocabulary file whose tokens mark the end of a word.
 
-    def __init__(self, path: str, most_words: int = 600_000):
-        self.tokenizer = load_tokenizer(path)
-        # Which ids end a word, in vocabularies that mark it.
-        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
-        self.ends = np.zeros(self.tokenizer.get_vocab_size() if suffix else 0, bool)
-        self.ends[[i for t, i in self.tokenizer.get_vocab().items() if suffix and t.endswith(suffix)]] = True
-        self.most_words = most_words
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> Iterable[bytes]:
-        for i in range(0, len(texts), 1000):
-            for found in self.tokenizer.encode_batch_fast(texts[i : i + 1000], add_special_tokens=False):
-                yield array("I", found.ids).tobytes()
-
-    def _encode_letters(self, parts: list[str]) -> Iterable[tuple[str, bytes]]:
-        """Parts that are letters after their white space, many in one text, cut again where words end."""
-        groups = [parts[i : i + 64] for i in range(0, len(parts), 64)]
-        for group, ids in zip(groups, self._encode(["".join(g) for g in groups]), strict=True):
-            cuts = ((np.flatnonzero(self.ends[np.frombuffer(ids, np.uint32)]) + 1) * ID_BYTES).tolist()
-            if len(cuts) == len(group):
-                yield from zip(group, (ids[a:b] for a, b in zip([0, *cuts], cuts)))
-            else:  # a letter that the vocabulary takes for several words
-                yield from zip(group, self._encode(group), strict=True)
+    The words are parted by single spaces first, and the space after a word stands for its end mark.
+    """
+
+    def __init__(self, path: str, vocabulary: dict):
+        import tiktoken
+
+        self.path = path
+        byte_of, special = _bytes_of_characters(), {t["content"] for t in vocabulary["added_tokens"]}
+        ranks = {}
+        for token, i in vocabulary["model"]["vocab"].items():
+            if token not in special:
+                stem = token.removesuffix(WORD_END)
+                ranks[bytes(map(byte_of.__getitem__, stem)) + b" " * (len(stem) < len(token))] = i
+        self.encoding = tiktoken.Encoding("words", pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.apart = regex.compile(WORD_PATTERN.replace("|[\\p{L}]+", ""))  # all words but those of letters
+        self.alike: dict[str, bool] = {}
 
     @staticmethod
-    def _parts(word: str) -> list[str]:
-        """A word, with the space before it, cut where no token can reach across."""
-        parts, before = [], " "
-        lines = word.split("\n")
-        for line in lines:
-            stem = line.rstrip(".,")
-            if stem.isalpha():
-                parts.append(before + stem)
-                if len(stem) < len(line):
-                    parts.append(line[len(stem) :])
-            elif line and not any(map(str.isspace, line)):
-                parts.append(before + line)
-            else:
-                return [" " + word]
-            before = "\n"
-        return parts
-
-    def _learn(self, words: set[str]) -> None:
-        if len(self.words) + len(words) > self.most_words:
-            self.words, self.pieces = {}, {}
-        parts = {w: self._parts(w) for w in words}
-        new = {p for found in parts.values() for p in found} - self.pieces.keys()
-        letters = [p for p in new if p[1:].isalpha()] if len(self.ends) else []
-        self.pieces.update(self._encode_letters(letters))
-        others = list(new.difference(letters))
-        self.pieces.update(zip(others, self._encode(others), strict=True))
-        ids = self.pieces
-        self.words.update((w, ids[p[0]] if len(p) == 1 else b"".join([ids[x] for x in p])) for w, p in parts.items())
+    def reads(vocabulary: dict) -> bool:
+        steps = (vocabulary["normalizer"] or {}).get("normalizers", [])
+        splits = (vocabulary["pre_tokenizer"] or {}).get("pretokenizers", [])
+        model = vocabulary["model"]
+        return (
+            [s["type"] for s in steps] == ["NFC", "Replace", "Lowercase"]
+            and (steps[1]["pattern"], steps[1]["content"]) == ({"Regex": r"\s+"}, " ")
+            and [s["type"] for s in splits] == ["Split", "ByteLevel"]
+            and (splits[0]["pattern"], splits[0]["behavior"], splits[0]["invert"]) == ({"Regex": WORD_PATTERN}, "Removed", True)
+            and (splits[1]["add_prefix_space"], splits[1]["use_regex"]) == (False, False)
+            and (model["type"], model["end_of_word_suffix"]) == ("BPE", WORD_END)
+            and not any(model.get(k) for k in ("dropout", "continuing_subword_prefix", "ignore_merges"))
+        )
+
+    def _fast(self, text: str) -> list[int] | None:
+        """The ids of a text, or None if it holds a word too long for ``tiktoken``'s merging."""
+        if not text.isascii():
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")  # Python has another small sigma at word ends
+        words = self.apart.sub(r" \g<0> ", text.lower()).split()
+        if len(text) > LONG_WORD and max(map(len, words), default=0) > LONG_WORD:
+            return None
+        return self.encoding.encode_ordinary(" ".join(words) + " ") if words else []
+
+    def _slow(self, text: str) -> list[int]:
+        return load_tokenizer(self.path).encode(text, add_special_tokens=False).ids
+
+    def _known(self, character: str) -> bool:
+        """Whether both libraries treat a character alike; their Unicode versions differ.  Each is tried once."""
+        if character not in self.alike:
+            trial = f"ab{character}cd {character}"
+            self.alike[character] = self._fast(trial) == self._slow(trial)
+        return self.alike[character]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        split = [(t or "").split(" ") for t in texts]
-        words = set().union(*split)
-        # A space beside other white space is no word boundary: such texts are encoded in one piece.
-        if odd := {w for w in words - self.words.keys() if not w or w[0].isspace() or w[-1].isspace()}:
-            split = [s if odd.isdisjoint(s) else [t or ""] for s, t in zip(split, texts, strict=True)]
-            words = set().union(*(s[1:] for s in split))
-        if new := words - self.words.keys():
-            self._learn(new)
-            if missing := words - self.words.keys():
-                self._learn(missing)
-        look_up = self.words.__getitem__
-        firsts = self._encode([s[0] for s in split])  # these have no space before them
-        return [first + b"".join(map(look_up, s[1:])) for first, s in zip(firsts, split, strict=True)]
-
-
-def encoder(path: str) -> ByteEncoder | WordEncoder:
+        strange = {c for c in set().union(*(t for t in texts if t)) if not self._known(c)}
+        out = []
+        for text in texts:
+            ids = self._fast(text or "") if not strange or strange.isdisjoint(text or "") else None
+            out.append(array("I", self._slow(text) if ids is None else ids).tobytes())
+        return out
+
+
+class PlainEncoder:
+    """Token ids of whole texts by any other vocabulary file."""
+
+    def __init__(self, path: str):
+        self.tokenizer = load_tokenizer(path)
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; a null text has none."""
+        found = self.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)
+        return [array("I", f.ids).tobytes() for f in found]
+
+
+def encoder(path: str) -> ByteEncoder | WordEncoder | PlainEncoder:
     """The worker's encoder for a vocabulary file, loaded once."""
     if path not in _LOADED:
         with open(path, encoding="utf-8") as file:
             vocabulary = json.load(file)
-        _LOADED[path] = ByteEncoder(path, vocabulary) if ByteEncoder.reads(vocabulary) else WordEncoder(path)
+        fast = next((kind for kind in (ByteEncoder, WordEncoder) if kind.reads(vocabulary)), None)
+        _LOADED[path] = fast(path, vocabulary) if fast else PlainEncoder(path)
     return _LOADED[path]
