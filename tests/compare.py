@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["feed_frames", "subscriptions", "candle_topic", "indicator_topic", "candle_archive"]
+TABLES = ["feed_frames", "subscriptions", "candle_topic", "indicator_topic", "paired_indicators", "candle_archive"]
 
 
 def duck_rows(folder: str, sql: str):

@@ -21,7 +21,7 @@ from tickwise.operators import candles as cd
 from tickwise.operators import frames as fr
 from tickwise.operators import history as hist
 from tickwise.operators import indicators as ind
-from tickwise.operators import progress, rejects, signals
+from tickwise.operators import market, progress, rejects, signals
 from tickwise.operators import topics as tp
 from tickwise.operators import windows as wn
 from tickwise.plans import archive as arch
@@ -31,6 +31,7 @@ from tickwise.schemas import CANDLE_CELLS, INDICATOR_CELLS
 from tickwise.session import checkpoint_dir
 from tickwise.sources.archive import ArchiveTable
 from tickwise.sources.frames import read_frames as _read_frames
+from tickwise.sources.published import PublishedTopic
 from tickwise.sources.tables import read_table, table_path
 from tickwise.sources.topics import read_topic as _read_topic
 from tickwise.sources.topics import read_written_topic, write_topic
@@ -482,6 +483,49 @@ def crossover_signals(spark: SparkSession, folder: str) -> DataFrame:
     return signals.crossover_signals(placed).drop("place")
 
 
+def publish_once(spark: SparkSession, folder: str) -> DataFrame:
+    """What the candle and the indicator topic hold after a stopped, a repeated and a needless run of their jobs.
+
+    Indicator lines are read back as ``indicator``, ``mts`` and ``average``.
+    """
+    frames = ingest.candle_ingest(_frames(spark, folder))
+    details = frames.select("capture_id", "feed", "seq", "arrival_ms").schema
+    candles = PublishedTopic(spark, work_folder(spark, "candle-topic"), details)
+    lines = PublishedTopic(spark, work_folder(spark, "indicator-topic"))
+    published = ip.indicator_publish(_candle_deliveries(spark, folder), deduplicated=False)
+    for topic, records in ((candles, frames), (lines, ip.indicator_topic_records(published))):
+        topic.write_attempt(records)  # stopped before its commit
+        for _ in range(2):
+            topic.publish(records, "all input")
+    averages = ind.parse_indicators(lines.read().withColumn("text", F.decode("value", "UTF-8")))
+    return candles.read().select("topic", "key", "value").unionByName(
+        averages.select("topic", "indicator", "mts", F.col("value").alias("average")), allowMissingColumns=True
+    )
+
+
+def crossover_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """What trading on the crossover signals would have earned, one row per purchase."""
+    return market.crossover_backtest(signals.placed_candles(cd.parse_candles(_candle_records(spark, folder))))
+
+
+def chart_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each candle of a series beside its published moving averages; written as a table."""
+    target = work_folder(spark, "chart-series")
+    lines = tp.read_records(_read_topic(spark, table_path(folder, "paired_indicators")))
+    market.chart_series(cd.parse_candles(_candle_records(spark, folder)), ind.parse_indicators(lines)).write.parquet(target)
+    return spark.read.parquet(target)
+
+
+def series_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely the candle returns of any two series with one timeframe move together."""
+    return market.series_correlation(cd.parse_candles(_candle_records(spark, folder)))
+
+
+def daily_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten strongest rises and falls among all series on each day."""
+    return market.daily_movers(candle_history(spark, folder))
+
+
 def stage_progress(spark: SparkSession, folder: str) -> DataFrame:
     """The newest candle time of every subscribed series at each stage."""
     candles = cd.parse_candles(_candle_records(spark, folder))
