@@ -139,6 +139,13 @@ def archived_candles(archive: DataFrame) -> DataFrame:
     )
 
 
+def one_row_per_candle(archive: DataFrame) -> DataFrame:
+    """The archive with the smallest integer key of each candle; rows without an identity all stay."""
+    unidentified = F.col("channel_id").isNull() | F.col("timestamp").isNull()
+    kept = archived_candles(archive).select("row_key", "channel_id", "timestamp", *[F.col(f"_a_{c}").alias(c) for c in PRICE_CELLS])
+    return kept.unionByName(archive.where(unidentified).select("row_key", *CANDLE_CELLS))
+
+
 def latest_topic_candles(text_candles: DataFrame) -> DataFrame:
     """One row per candle of named-text topic records: the latest record by
     record time, then offset; its fields prefixed ``_t_``."""
@@ -172,7 +179,7 @@ def archive_topic_conflicts(archive: DataFrame, text_candles: DataFrame) -> Data
     )
 
 
-def archive_upsert(archive: DataFrame, text_candles: DataFrame) -> DataFrame:
+def archive_upsert(archive: DataFrame, text_candles: DataFrame, first_key: int | None = None) -> DataFrame:
     """Merge named-text topic candles into an archive: one row per candle.
 
     A candle is (channel_id, timestamp) as exact text.  An archived candle
@@ -181,7 +188,8 @@ def archive_upsert(archive: DataFrame, text_candles: DataFrame) -> DataFrame:
     from 1 + the largest integer key, in the order of their latest record's
     (record time, topic, partition, offset).  Rows with a null channel or
     time never merge and stay as they are.  Merging the same records again
-    changes nothing.
+    changes nothing.  ``first_key`` is the first new key where ``archive`` is
+    only a part of the table.
     """
     cells = PRICE_CELLS
     identified = F.col("channel_id").isNotNull() & F.col("timestamp").isNotNull()
@@ -192,11 +200,12 @@ def archive_upsert(archive: DataFrame, text_candles: DataFrame) -> DataFrame:
         "row_key", "channel_id", "timestamp",
         *[F.when(F.col("_t_ts_ms").isNotNull(), F.col(f"_t_{c}")).otherwise(F.col(f"_a_{c}")).alias(c) for c in cells],
     )
-    top = archive.select(F.max(key).alias("k")).first()["k"]
-    start = 0 if top is None else top + 1
+    if first_key is None:
+        top = archive.select(F.max(key).alias("k")).first()["k"]
+        first_key = 0 if top is None else top + 1
     fresh = merged.where(F.col("row_key").isNull()).select(
         "channel_id", "timestamp", *[F.col(f"_t_{c}").alias(c) for c in cells],
         *[F.col(f"_t_{c}").alias(c) for c in ["ts_ms", "topic", "partition", "offset"]],
     )
-    fresh = assign_row_keys(fresh, start=start).select("row_key", *CANDLE_CELLS)
+    fresh = assign_row_keys(fresh, start=first_key).select("row_key", *CANDLE_CELLS)
     return existing.select("row_key", *CANDLE_CELLS).unionByName(fresh).unionByName(unmerged)

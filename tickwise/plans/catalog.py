@@ -30,6 +30,7 @@ from tickwise.plans import ingest
 from tickwise.schemas import CANDLE_CELLS, INDICATOR_CELLS
 from tickwise.session import checkpoint_dir
 from tickwise.sources.archive import ArchiveTable
+from tickwise.sources.day_archive import DayArchive
 from tickwise.sources.frames import read_frames as _read_frames
 from tickwise.sources.published import PublishedTopic
 from tickwise.sources.tables import read_table, table_path
@@ -438,6 +439,14 @@ def archive_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def archive_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the candle topic into an archive divided by candle day; the whole archive with its days."""
+    table = DayArchive(spark, work_folder(spark, "archive-by-day"))
+    table.load(read_table(spark, folder, "candle_archive"))
+    table.merge(cd.parse_candles_text(_candle_records(spark, folder)))
+    return table.read()
+
+
 def archive_topic_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     """Candles archived and delivered again on the topic with other cells."""
     return ar.archive_topic_conflicts(
