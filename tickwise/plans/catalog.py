@@ -120,9 +120,9 @@ def number_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 def limit_by_time(spark: SparkSession, folder: str) -> DataFrame:
     """The frames of the first 20 minutes of every capture."""
-    raw = _frames(spark, folder)
-    distinct = raw.dropDuplicates(["capture_id", "seq"])
-    return fr.limit_by_time(distinct, starts_from=raw).select("capture_id", "feed", "seq", "arrival_ms", "frame")
+    # Copies share their arrival time, so they can be dropped among the few frames that stay.
+    early = fr.limit_by_time(_frames(spark, folder)).dropDuplicates(["capture_id", "seq"])
+    return early.select("capture_id", "feed", "seq", "arrival_ms", "frame")
 
 
 def frame_census(spark: SparkSession, folder: str) -> DataFrame:
