@@ -178,16 +178,14 @@ def number_frames(frames: DataFrame) -> DataFrame:
     )
 
 
-def limit_by_time(frames: DataFrame, duration_ms: int = 1_200_000, starts_from: DataFrame | None = None) -> DataFrame:
+def limit_by_time(frames: DataFrame, duration_ms: int = 1_200_000) -> DataFrame:
     """Keep the frames that arrive within ``duration_ms`` of their capture's first frame.
 
     The start of each capture is a partial-then-final aggregate, one row per
-    capture, joined back on ``capture_id``.  ``starts_from`` may give the
-    frames before copies were dropped; a minimum ignores copies, so the
-    starts then need no deduplication of their own.
+    capture, joined back on ``capture_id``.  Copies of a frame change no start,
+    so they are better dropped afterwards.
     """
-    source = frames if starts_from is None else starts_from
-    starts = source.groupBy("capture_id").agg(F.min("arrival_ms").alias("_start"))
+    starts = frames.groupBy("capture_id").agg(F.min("arrival_ms").alias("_start"))
     return (
         frames.join(starts, on="capture_id", how="inner")
         .where(F.col("arrival_ms") < F.col("_start") + F.lit(duration_ms))

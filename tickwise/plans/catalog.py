@@ -15,7 +15,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.functions import long_to_bytes
 from tickwise.operators import archive as ar
 from tickwise.operators import candles as cd
 from tickwise.operators import frames as fr
@@ -163,13 +162,10 @@ def approx_distinct_candles(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- ingest
 
 def candle_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the gated frames as keyed candle-topic records; every delivery, from the job's log."""
-    target = work_folder(spark, "candle-ingest")
-    ingest.run_candle_ingest(_frames(spark, folder), f"{target}/topic", log_path=f"{target}/log")
-    return spark.read.parquet(f"{target}/log").select(
-        "capture_id", "feed", "seq", "arrival_ms", "topic",
-        long_to_bytes("key_seq").alias("key"), F.encode("value", "UTF-8").alias("value"),
-    )
+    """Publish the gated frames as keyed candle-topic records; every delivery, as logged with its record."""
+    topic = ingest.candle_deliveries(spark, work_folder(spark, "candle-ingest"))
+    topic.publish(ingest.candle_ingest(_frames(spark, folder)), "all input")
+    return topic.read().select("capture_id", "feed", "seq", "arrival_ms", "topic", "key", "value")
 
 
 def publish_candles(spark: SparkSession, folder: str) -> DataFrame:
@@ -498,8 +494,7 @@ def publish_once(spark: SparkSession, folder: str) -> DataFrame:
     Indicator lines are read back as ``indicator``, ``mts`` and ``average``.
     """
     frames = ingest.candle_ingest(_frames(spark, folder))
-    details = frames.select("capture_id", "feed", "seq", "arrival_ms").schema
-    candles = PublishedTopic(spark, work_folder(spark, "candle-topic"), details)
+    candles = ingest.candle_deliveries(spark, work_folder(spark, "candle-topic"))
     lines = PublishedTopic(spark, work_folder(spark, "indicator-topic"))
     published = ip.indicator_publish(_candle_deliveries(spark, folder), deduplicated=False)
     for topic, records in ((candles, frames), (lines, ip.indicator_topic_records(published))):

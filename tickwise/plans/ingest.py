@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickwise.functions import feed_topic, long_to_bytes, token
 from tickwise.functions.text import with_tokens
@@ -12,7 +13,8 @@ from tickwise.operators.archive import assign_row_keys
 from tickwise.operators.candles import candle_fields, ohlc_average
 from tickwise.operators.scans import DEFAULT_BUCKET_ROWS, bucket_of, prefix_max_before
 from tickwise.operators.windows import PRESETS, moving_averages
-from tickwise.schemas import CANDLE_CELLS
+from tickwise.schemas import CANDLE_CELLS, FRAMES
+from tickwise.sources.published import PublishedTopic
 
 
 def candle_topic_records(emitted: DataFrame) -> DataFrame:
@@ -99,6 +101,12 @@ def multi_capture_indicators(frames: DataFrame, bucket_rows: int = DEFAULT_BUCKE
     )
 
 
+def candle_deliveries(spark: SparkSession, path: str) -> PublishedTopic:
+    """A candle topic to which repeated ingest jobs add nothing.  Its records tell
+    where they came from, so it is also its own delivery log."""
+    return PublishedTopic(spark, path, T.StructType([f for f in FRAMES.fields if f.name != "frame"]))
+
+
 def run_candle_ingest(
     frames: DataFrame,
     target: str,
