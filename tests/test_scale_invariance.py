@@ -45,6 +45,19 @@ def test_moving_averages_independent_of_bucket_width(spark, small_folder):
     assert normalized(wide) == normalized(narrow)
 
 
+def test_moving_averages_shuffle_rows_and_not_their_windows(spark):
+    from tickwise.operators.windows import moving_averages
+
+    prices = spark.range(200).selectExpr(
+        "'t' AS topic", "0 AS partition", "id AS offset", "id * 20000 AS ts_ms", "id AS mts", "double(id) AS price"
+    )
+    averages = moving_averages(prices, bucket_width=50)
+    plan = averages._jdf.queryExecution().executedPlan().toString()
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not [line for line in exchanges if "indicator" in line or "_win" in line]
+    assert normalized(averages.collect()) == normalized(moving_averages(prices).collect())
+
+
 def test_feed_coverage_independent_of_bucket_width(spark, small_folder):
     frames = read_table(spark, small_folder, "feed_frames")
     assert normalized(fr.feed_coverage(frames).collect()) == normalized(fr.feed_coverage(frames, bucket_ms=60_000).collect())

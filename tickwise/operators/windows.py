@@ -8,10 +8,11 @@ the record just counted.  Firing does not clear the window, and a window that
 never reaches n records emits nothing.  Overlapping windows may emit equal
 rows; all are kept.
 
-In batch every price is placed in each window that holds it, and one window
+In batch the prices of a series are shuffled once, in blocks of time.  Inside a
+block every price is placed in each window that holds it, and one window
 function per ``(series, indicator, window)`` keeps the running count and sum.
-All presets run in one pass over one shuffle, and since a window is bounded in
-time, no group grows with the length of a series.
+All presets run in one pass, and since a block is bounded in time, no group
+grows with the length of a series.
 """
 
 from __future__ import annotations
@@ -22,10 +23,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.scans import bucket_of, running_totals
+from tickwise.operators.scans import bucket_of
 from tickwise.session import checkpoint_dir
 
 MINUTE_MS = 60_000
+# Slides per block of windows: long next to a window, so that few rows belong to two blocks.
+_BLOCK_SLIDES = 64
 
 
 @dataclass(frozen=True)
@@ -116,10 +119,6 @@ def moving_averages(
     holds a large share of all rows is split over many tasks.
     """
     series = list(series)
-    specs = F.array(*[
-        F.struct(F.lit(p.label).alias("indicator"), F.lit(p.periods).alias("_periods"), F.lit(p.every).alias("_every"))
-        for p in presets
-    ])
     sl = _col(slide).cast("bigint")
     carried = [slide] if isinstance(slide, str) and slide not in (*series, *keep) else []
     extra = [bucket_by] if bucket_by and bucket_by not in (*series, *keep, *carried, clock, order) else []
@@ -130,23 +129,73 @@ def moving_averages(
     # carry); a reliable checkpoint keeps both reads to one computation.
     checkpoint_dir(prices.sparkSession)
     base = base.checkpoint(eager=True)
-    first = F.floor(F.col(clock) / sl).cast("bigint")
+
+    # A block holds the windows that start in it, so a row goes to the block of
+    # its slide and, near the start of that, to the one before as well.
+    longest = max(p.periods for p in presets)
+    width = max(_BLOCK_SLIDES, longest)
+    base = base.withColumn("_slide", F.floor(F.col(clock) / sl).cast("bigint"))
+    blocks = F.array(bucket_of(F.col("_slide") - F.lit(longest - 1), width), bucket_of("_slide", width))
+    placed = base.select(
+        *series, *keep, "_slide", bucket_of(bucket_by or order, bucket_width).alias("_obucket"),
+        F.explode(F.array_distinct(blocks)).alias("_block"), F.col(order).alias("_order"), "mts", "price",
+    )
+    windows = F.filter(
+        F.array(*[
+            F.struct(F.lit(p.label).alias("indicator"), F.lit(p.every).alias("_every"), (F.col("_slide") - F.lit(k)).alias("_win"))
+            for p in presets for k in range(p.periods)
+        ]),
+        lambda w: bucket_of(w["_win"], width).eqNullSafe(F.col("_block")),
+    )
+    # Rows meet their windows after the exchange.  It has a set number of tasks,
+    # because what they sort is many times what they receive.
+    tasks = int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fanned = (
-        base.select("*", F.inline(specs))
-        .withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_periods") - 1)))
-        .withColumn("_win", first - F.col("_k"))
-        .withColumn("_obucket", bucket_of(bucket_by or order, bucket_width))
+        placed.unionByName(_carried_totals(placed, series, windows), allowMissingColumns=True)
+        .repartition(tasks, *series, "_block", "_obucket")
+        .select("*", F.inline(F.when(F.col("_carry").isNull(), windows).otherwise(F.array("_carry.window"))))
     )
-    totals = running_totals(
-        fanned, [*series, "indicator", "_win"], order,
-        {"_n": F.lit(1).cast("bigint"), "_sum": F.col("price")}, "_obucket",
+    # The carried row has no order value and so comes first.
+    so_far = (
+        Window.partitionBy(*series, "_block", "indicator", "_win", "_obucket")
+        .orderBy("_order").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    own = F.col("_carry").isNull()
+    totals = fanned.select(
+        *series, *keep, "indicator", "mts", "_every", own.alias("_own"),
+        (F.coalesce(F.max("_carry.n").over(so_far), F.lit(0)) + F.count(F.when(own, 1)).over(so_far)).alias("_n"),
+        (F.coalesce(F.max("_carry.sum").over(so_far), F.lit(0.0)) + F.sum("price").over(so_far)).alias("_sum"),
     )
     return (
-        totals.where(F.col("_n") % F.col("_every") == 0)
+        totals.where(F.col("_own") & (F.col("_n") % F.col("_every") == 0))
         .select(*series, *keep, "indicator", "mts", (F.col("_sum") / F.col("_n")).alias("value"))
     )
 
 
+def _carried_totals(placed: DataFrame, series: Sequence[str], windows: Column) -> DataFrame:
+    """Count and sum of each window's rows in earlier order buckets, one row per
+    window and bucket that has any.
+
+    Few blocks hold more than one order bucket, and only their totals per slide
+    are placed in windows.
+    """
+    slides = placed.groupBy(*series, "_block", "_slide", "_obucket").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("price").alias("_sum")
+    )
+    block = Window.partitionBy(*series, "_block")
+    split = slides.select(
+        "*", F.min("_obucket").over(block).alias("_lowest"), F.max("_obucket").over(block).alias("_highest")
+    ).where(F.col("_lowest") < F.col("_highest"))
+    buckets = split.select("*", F.explode(windows).alias("_window")).groupBy(*series, "_block", "_window", "_obucket").agg(
+        F.sum("_n").alias("_n"), F.sum("_sum").alias("_sum")
+    )
+    earlier = Window.partitionBy(*series, "_block", "_window").orderBy("_obucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(
+        F.col("_window").alias("window"), F.sum("_n").over(earlier).alias("n"), F.sum("_sum").over(earlier).alias("sum")
+    )
+    return buckets.select(*series, "_block", "_obucket", carry.alias("_carry")).where(F.col("_carry.n").isNotNull())
+
+
 def event_time_average(
     prices: DataFrame,
     size: int = 5 * MINUTE_MS,
