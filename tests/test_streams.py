@@ -108,3 +108,26 @@ def test_late_copies_give_no_second_row(spark, scratch_dir):
     assert sorted((r["capture_id"], r["seq"], r["feed_seq"]) for r in found["number"]) == [(1, 1, 1), (1, 3, 2), (1, 4, 3), (1, 5, 4), (1, 6, 5), (2, 1, 6)]
     assert sorted((r["seq"], r["status"]) for r in found["suppressed"]) == [(5, "revision"), (6, "late")]
     assert sorted((r["capture_id"], r["seq"]) for r in found["limit"]) == [(1, 1), (1, 3), (2, 1)]
+
+
+def test_gate_streams_handle_captures_in_groups(spark, scratch_dir):
+    """More captures than groups, each with a seed and then a new, a revised and a late candle."""
+    from tickwise import schemas
+    from tickwise.sources.frames import read_frames_stream
+    from tickwise.streaming import jobs
+
+    n = 2 * jobs.GATE_GROUPS
+    minutes = {3: 1, 4: 2, 5: 2, 6: 1}
+    for seqs in ((3, 4), (4, 5, 6)):
+        rows = [(c, "trade:1m:tAUSD", s, s, f"[7,[{minutes[s] * 60_000},1,1,1,1,1]]") for c in range(n) for s in seqs]
+        spark.createDataFrame(rows, schemas.FRAMES).coalesce(1).write.parquet(f"{scratch_dir}/in/{seqs[-1]}")
+        for name, build in (("ingest", jobs.candle_ingest_stream), ("suppressed", jobs.suppressed_frames_stream)):
+            stream = build(read_frames_stream(spark, f"{scratch_dir}/in/*/*.parquet"))
+            query = jobs.start_file_sink(stream, f"{scratch_dir}/{name}", f"{scratch_dir}/state-{name}")
+            query.awaitTermination()
+            # One stored value for each capture, but keys of the exchange only for groups.
+            assert "hashpartitioning(captures" in query._jsq.explainInternal(False)
+    emitted = spark.read.parquet(f"{scratch_dir}/ingest").groupBy("seq").count().collect()
+    assert {r["seq"]: r["count"] for r in emitted} == {4: n}
+    dropped = spark.read.parquet(f"{scratch_dir}/suppressed").groupBy("seq", "hwm", "status").count().collect()
+    assert sorted(tuple(r) for r in dropped) == [(5, 120_000, "revision", n), (6, 120_000, "late", n)]

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.functions import as_long, millis_to_timestamp, second_token, strip_frame
+from tickwise.functions.text import with_columns_once
 from tickwise.operators import frames as fr
 from tickwise.operators.candles import candle_fields, parse_candles, parse_candles_text
 from tickwise.operators.indicators import format_indicators
@@ -36,6 +37,7 @@ from tickwise.streaming.processors import (
     NUMBERED_SCHEMA,
     SERIES_INDICATORS_SCHEMA,
     SUPPRESSED_SCHEMA,
+    CandleGate,
     CaptureStart,
     FeedNumbers,
     FrameGate,
@@ -43,6 +45,9 @@ from tickwise.streaming.processors import (
     SeriesWindows,
 )
 
+# Groups of captures that the gate handles together.
+GATE_GROUPS = 1024
+
 
 def _preset_tuples(presets: Sequence[Preset]):
     return [(p.label, p.periods, p.every) for p in presets]
@@ -61,30 +66,39 @@ def _prepare(df: DataFrame) -> None:
     ensure_streaming_state_store(df.sparkSession)
 
 
+def _candle_time() -> Column:
+    return F.when(F.col("seq") > fr.LAST_HANDSHAKE_SEQ, as_long(second_token("line")))
+
+
 def gate_input(frames: DataFrame) -> DataFrame:
     """Stateless part of the gate: stripped line and token 1 as a candle time."""
-    candidate = F.when(F.col("seq") > fr.LAST_HANDSHAKE_SEQ, as_long(second_token("line")))
+    candidate = _candle_time()
     return frames.withColumn("line", strip_frame("frame")).select(
         "capture_id", "feed", "seq", "arrival_ms", "line",
         candidate.isNotNull().alias("has_mts"), F.coalesce(candidate, F.lit(0).cast("bigint")).alias("mts"),
     )
 
 
+def _gated(frames: DataFrame, mode: str, columns: Sequence[str], schema: str) -> DataFrame:
+    """Frames with a candle time through the gate, captures in a fixed number of groups, on which stored state depends."""
+    timed = with_columns_once(frames.withColumn("line", strip_frame("frame")), {"mts": _candle_time()}).where(F.col("mts").isNotNull())
+    return (
+        timed.select(*columns, F.pmod(F.xxhash64("capture_id"), F.lit(GATE_GROUPS)).alias("captures"))
+        .groupBy("captures").transformWithStateInPandas(CandleGate(mode), schema, "Append", "None")
+    )
+
+
 def candle_ingest_stream(frames: DataFrame) -> DataFrame:
     """Frames stream to candle-topic records, one per new candle of each capture."""
     _prepare(frames)
-    emitted = gate_input(frames).groupBy("capture_id").transformWithStateInPandas(
-        FrameGate("emit"), EMITTED_SCHEMA, "Append", "None"
-    )
+    emitted = _gated(frames, "emit", ["capture_id", "feed", "seq", "arrival_ms", "mts", "line"], EMITTED_SCHEMA)
     return candle_topic_records(emitted).select("capture_id", "feed", "seq", "arrival_ms", "topic", "key", "value")
 
 
 def suppressed_frames_stream(frames: DataFrame) -> DataFrame:
     """Frames stream to the updates that the gate drops, as revisions or late."""
     _prepare(frames)
-    return gate_input(frames).groupBy("capture_id").transformWithStateInPandas(
-        FrameGate("suppressed"), SUPPRESSED_SCHEMA, "Append", "None"
-    )
+    return _gated(frames, "suppressed", ["capture_id", "seq", "mts"], SUPPRESSED_SCHEMA)
 
 
 def number_frames_stream(frames: DataFrame) -> DataFrame:

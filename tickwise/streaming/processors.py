@@ -58,8 +58,60 @@ def _gate_arrays(batch: pd.DataFrame, hwm0: int | None):
     return valid, seen, before, new_mark
 
 
+class CandleGate(StatefulProcessor):
+    """The new-candle gate over groups of captures, across micro-batches.
+
+    Input rows: ``capture_id, seq, mts`` of the frames with a candle time, and
+    for ``emit`` also ``feed, arrival_ms, line``.  State: the last of these
+    frames and the mark of each capture.  A call gates all captures of a group
+    at once, since a call for each would cost more than its few frames.
+
+    Modes: ``emit`` outputs each update above the mark (the first revision of a
+    new candle), ``suppressed`` the other updates with the mark before them, as
+    revisions of the candle at the mark or as late.
+    """
+
+    def __init__(self, mode: str):
+        if mode not in ("emit", "suppressed"):
+            raise ValueError(f"unknown gate mode {mode!r}")
+        self.mode = mode
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.captures = handle.getMapState("captures", "capture_id long", GATE_STATE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        batch = pd.concat(list(rows), ignore_index=True).sort_values(["capture_id", "seq"], kind="stable")
+        ids, seq = batch["capture_id"].to_numpy(dtype="int64"), batch["seq"].to_numpy(dtype="int64")
+        captures, owner = np.unique(ids, return_inverse=True)
+        states = [self.captures.getValue((c,)) for c in captures.tolist()]
+        known = np.array([s is not None for s in states])
+        last, marks = np.array([s or (_NONE, _NONE) for s in states], dtype="int64").T
+        copy = np.append(False, (ids[1:] == ids[:-1]) & (seq[1:] == seq[:-1]))
+        fresh = ~copy & (~known[owner] | (seq > last[owner]))
+        if not fresh.any():
+            return
+        batch, owner, seq = batch[fresh], owner[fresh], seq[fresh]
+        mts = batch["mts"].to_numpy(dtype="int64")
+        first = np.append(True, owner[1:] != owner[:-1])
+        highest = np.maximum(batch["mts"].groupby(owner).cummax().to_numpy(dtype="int64"), marks[owner])
+        before = np.where(first, marks[owner], np.append(_NONE, highest[:-1]))
+        ends = np.flatnonzero(np.append(first[1:], True))
+        for capture, seq_, mark in zip(captures[owner[ends]].tolist(), seq[ends].tolist(), highest[ends].tolist()):
+            self.captures.updateValue((capture,), (seq_, mark))
+        seeded = ~first | known[owner]
+        if self.mode == "emit":
+            out = batch[seeded & (mts > before)]
+            out = out[["capture_id", "feed", "seq", "arrival_ms", "mts", "line"]]
+        else:
+            held = seeded & (mts <= before)
+            status = np.where(mts == before, "revision", "late")
+            out = batch[["capture_id", "seq", "mts"]].assign(hwm=before, status=status)[held]
+        if not out.empty:
+            yield out.reset_index(drop=True)
+
+
 class FrameGate(StatefulProcessor):
-    """The new-candle gate per capture, across micro-batches.
+    """The new-candle gate per capture, for jobs that hold more of each capture than its mark.
 
     Input rows: ``capture_id, feed, seq, arrival_ms, line, has_mts, mts`` and,
     in ``indicators`` mode, ``price`` (null when the line is not a valid
@@ -67,18 +119,14 @@ class FrameGate(StatefulProcessor):
 
     Modes:
 
-    * ``emit``: output each update above the mark (the first revision of a
-      new candle).
-    * ``suppressed``: output the other updates with the mark before them, as
-      revisions of the candle at the mark or as late.
     * ``latest``: hold the newest in-order revision of the open candle and
       output it once a newer candle begins.
     * ``indicators``: feed the emitted candles' prices, on arrival time, into
       count-fired windows and output the firings.
     """
 
-    def __init__(self, mode: str = "emit", presets: Sequence[tuple[str, int, int]] = (), slide: int = 60_000):
-        if mode not in ("emit", "suppressed", "latest", "indicators"):
+    def __init__(self, mode: str, presets: Sequence[tuple[str, int, int]] = (), slide: int = 60_000):
+        if mode not in ("latest", "indicators"):
             raise ValueError(f"unknown gate mode {mode!r}")
         self.mode = mode
         self.presets = list(presets)
@@ -104,21 +152,7 @@ class FrameGate(StatefulProcessor):
         valid, seen, before, new_mark = _gate_arrays(batch, hwm0)
         self.gate.update((int(batch["seq"].iloc[-1]), new_mark))
         emitted = valid & seen & (batch["mts"].to_numpy(dtype="int64") > before)
-        if self.mode == "emit":
-            out = batch[emitted]
-            if not out.empty:
-                yield pd.DataFrame({
-                    "capture_id": capture_id, "feed": out["feed"].values, "seq": out["seq"].values,
-                    "arrival_ms": out["arrival_ms"].values, "mts": out["mts"].values,
-                    "line": out["line"].values,
-                })
-        elif self.mode == "suppressed":
-            dropped = valid & seen & ~emitted
-            if dropped.any():
-                mts, hwm = batch["mts"].to_numpy(dtype="int64")[dropped], before[dropped]
-                status = np.where(mts == hwm, "revision", "late")
-                yield pd.DataFrame({"capture_id": capture_id, "seq": batch["seq"].values[dropped], "mts": mts, "hwm": hwm, "status": status})
-        elif self.mode == "latest":
+        if self.mode == "latest":
             yield from self._latest(capture_id, batch, valid, seen, before)
         else:
             yield from self._indicators(capture_id, batch[emitted])
