@@ -131,3 +131,15 @@ def test_gate_streams_handle_captures_in_groups(spark, scratch_dir):
     assert {r["seq"]: r["count"] for r in emitted} == {4: n}
     dropped = spark.read.parquet(f"{scratch_dir}/suppressed").groupBy("seq", "hwm", "status").count().collect()
     assert sorted(tuple(r) for r in dropped) == [(5, 120_000, "revision", n), (6, 120_000, "late", n)]
+
+
+def test_replay_files_follow_the_rows(spark, scratch_dir):
+    from tickwise.sources.replay import TableReplay
+
+    table = spark.range(1000).selectExpr("id", "id % 50 AS key")
+    replay = TableReplay(table, f"{scratch_dir}/replay", "id", ["key"], slices=2, rows_per_file=100)
+    replay.write_all()
+    stored = spark.read.parquet(f"{scratch_dir}/replay/slice-*").withColumn("file", F.input_file_name())
+    assert replay.files_per_slice == 5
+    assert stored.select("file").distinct().count() > 4
+    assert sorted(r["id"] for r in stored.select("id").collect()) == list(range(1000))
