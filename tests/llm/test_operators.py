@@ -107,6 +107,11 @@ def test_connected_components(spark):
     assert got == {(i, 1) for i in range(1, 41)} | {(x, 90) for x in (90, 95, 100)} | {(60, 60), (61, 60)}
 
 
+def test_a_small_graph_stays_in_one_task(spark):
+    edges = spark.createDataFrame([(i, i + 1) for i in range(9)], "a bigint, b bigint").repartition(5)
+    assert connected_components(edges).rdd.getNumPartitions() == 1
+
+
 def test_languages(spark, empty):
     rng = random.Random(5)
     parts = {"x": ["tion", "the", "ing"], "y": ["ung", "der", "sch"]}
