@@ -10,9 +10,10 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tickwise.llm import mixing, packing, quality_model, token_files
+from tickwise.llm import mixing, packing, quality_model, repeated_passages, token_files
 from tickwise.llm.components import connected_components
 from tickwise.llm.exact_copies import exact_copies
 from tickwise.llm.languages import identify_languages, train_languages
@@ -86,6 +87,14 @@ def test_repeated_passages(docs, empty):
     assert remove_repeated_passages(empty).count() == 0
 
 
+def test_repeats_of_a_bucket_make_as_many_rows_for_any_number_of_blocks():
+    hashes = np.repeat(np.arange(1, 101, dtype=np.uint64), 2)
+    bucket = repeated_passages._blobs(hashes, hashes, np.arange(200), np.zeros(200, np.int64), 1)
+    for blocks in (4, 400):
+        found = repeated_passages._repeats(blocks)((0,), pa.Table.from_batches([bucket]))
+        assert sorted(found.column("doc").to_pylist()) == list(range(200))
+
+
 def test_similar_documents(docs, empty):
     sets = []
     for t in texts():
